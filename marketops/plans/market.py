@@ -434,3 +434,293 @@ def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen rated key figures per symbol, in a fixed order."""
     return scoring.kpi_scorecard(performance_figures(series_table(spark, data_dir)))
+
+
+# ------------------------------------------------------------- stored series
+
+def upsert_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the bar table into an empty stored series table in out-of-order batches.
+
+    The later half of the table's date span is merged first and the earlier
+    half second (late bars), then the later half again, which must change
+    nothing.  Returns the stored table: one row per distinct (symbol, ts).
+    """
+    from marketops.session import scratch_path
+    from marketops.sources.bar_store import BarStore
+
+    bars = bars_table(spark, data_dir)
+    span = bars.agg(F.min(TIME).alias("lo"), F.max(TIME).alias("hi")).first()
+    store = BarStore(spark, root or scratch_path(spark, "bar-store"))
+    if span["lo"] is None:
+        return store.read()
+    middle = span["lo"] + (span["hi"] - span["lo"]) / 2
+    later, earlier = bars.where(F.col(TIME) > F.lit(middle)), bars.where(F.col(TIME) <= F.lit(middle))
+    for batch in (later, earlier, later):
+        store.merge(batch)
+    return store.read()
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the raw ``bars``
+# table, used by the tests as an independent second computation.
+
+_DISTINCT = "b AS (SELECT DISTINCT * FROM bars)"
+_RETURNS = (_DISTINCT + ", p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM b), "
+            "r AS (SELECT *, CASE WHEN prev <> 0 THEN close / prev - 1 END AS daily_return FROM p)")
+
+DAILY_RETURNS_SQL = f"""
+WITH {_RETURNS}
+SELECT symbol, ts, close, daily_return, daily_return * 100 AS daily_return_pct FROM r
+"""
+
+LOG_RETURNS_SQL = f"""
+WITH {_RETURNS}
+SELECT symbol, ts, close, CASE WHEN prev <> 0 AND close / prev > 0 THEN ln(close / prev) END AS log_return
+FROM r
+"""
+
+CUMULATIVE_RETURNS_SQL = f"""
+WITH {_RETURNS}
+SELECT symbol, ts, close,
+       CASE WHEN daily_return IS NOT NULL THEN
+         (product(1 + daily_return) OVER (PARTITION BY symbol ORDER BY ts
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1) * 100 END AS cumulative_return_pct
+FROM r
+"""
+
+
+def _sma(n: int, col: str = "close") -> str:
+    frame = f"OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({col}) {frame} = {n} THEN avg({col}) {frame} END"
+
+
+def _stddev(n: int, col: str, fn: str) -> str:
+    frame = f"OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count({col}) {frame} = {n} THEN {fn}({col}) {frame} END"
+
+
+MOVING_AVERAGES_SQL = f"""
+WITH {_DISTINCT}
+SELECT symbol, ts, close, {_sma(20)} AS sma20, {_sma(50)} AS sma50, {_sma(200)} AS sma200 FROM b
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH {_RETURNS}, q AS (SELECT *, daily_return * 100 AS daily_return_pct FROM r)
+SELECT symbol, ts, {_stddev(30, 'daily_return_pct', 'stddev_samp')} AS volatility_30_pct,
+       {_stddev(90, 'daily_return_pct', 'stddev_samp')} AS volatility_90_pct FROM q
+"""
+
+DRAWDOWN_SQL = f"""
+WITH {_DISTINCT}, m AS (
+  SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY ts
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_peak FROM b)
+SELECT symbol, ts, close, running_peak,
+       CASE WHEN running_peak <> 0 THEN (close - running_peak) / running_peak * 100 END AS drawdown_pct FROM m
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+WITH {_DISTINCT}, m AS (SELECT *, {_sma(20)} AS middle, {_stddev(20, 'close', 'stddev_pop')} AS sd FROM b)
+SELECT symbol, ts, close, middle, middle + 2 * sd AS upper, middle - 2 * sd AS lower FROM m
+"""
+
+_CROSS = (_DISTINCT + f", s AS (SELECT *, {_sma(50)} AS sma50, {_sma(200)} AS sma200 FROM b), "
+          "d AS (SELECT *, round(sma50 - sma200, 9) AS d FROM s), "
+          "l AS (SELECT *, lag(d) OVER (PARTITION BY symbol ORDER BY ts) AS prev_d FROM d), "
+          "x AS (SELECT *, CASE WHEN d > 0 AND prev_d <= 0 THEN 1 WHEN d < 0 AND prev_d >= 0 THEN -1 "
+          "ELSE 0 END::INTEGER AS signal FROM l)")
+
+SMA_CROSSOVER_FLAGS_SQL = f"WITH {_CROSS} SELECT symbol, ts, sma50, sma200, signal FROM x"
+
+SMA_CROSS_EVENTS_SQL = f"WITH {_CROSS} SELECT symbol, ts, signal, close, sma50, sma200 FROM x WHERE signal <> 0"
+
+REBASE_PRICES_SQL = f"""
+WITH {_DISTINCT}, l AS (
+  SELECT symbol, arg_max(close, ts) FILTER (WHERE close IS NOT NULL) AS last_close FROM b GROUP BY symbol)
+SELECT symbol, ts, close, CASE WHEN last_close <> 0 THEN close * (380.0 / last_close) END AS rebased_close
+FROM b JOIN l USING (symbol)
+"""
+
+STRESS_SCENARIO_PRICES_SQL = f"""
+WITH {_RETURNS},
+lr AS (SELECT *, CASE WHEN prev <> 0 AND close / prev > 0 THEN ln(close / prev) END AS log_return FROM r),
+sh AS (SELECT *, CASE WHEN ts BETWEEN DATE '2020-02-20' AND DATE '2020-03-23' THEN log_return - 0.03
+                      ELSE log_return END AS shocked_return FROM lr),
+c AS (SELECT *, first_value(close IGNORE NULLS) OVER w AS base,
+             coalesce(sum(shocked_return) OVER w, 0) AS level
+      FROM sh WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, close, log_return, shocked_return,
+       CASE WHEN close IS NOT NULL THEN base * exp(level) END AS stressed_close FROM c
+"""
+
+LOAD_BARS_SQL = """
+SELECT DISTINCT * FROM bars WHERE ts >= DATE '2015-01-01' AND ts < DATE '2020-01-01'
+"""
+
+LATEST_BARS_SQL = f"""
+WITH {_DISTINCT}, r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM b)
+SELECT symbol, ts, open, high, low, close, volume, adj_close FROM r WHERE rn = 1
+"""
+
+SERIES_HEAD_TAIL_SQL = f"""
+WITH {_DISTINCT}, r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts)::INTEGER AS position FROM b)
+SELECT symbol, ts, position, open, high, low, close, volume, adj_close FROM r WHERE position <= 5
+"""
+
+FUTURE_BUSINESS_DAYS_SQL = """
+WITH l AS (SELECT symbol, max(ts) AS last_ts FROM bars GROUP BY symbol),
+d AS (SELECT symbol, CAST(g.day AS DATE) AS ts
+      FROM l, LATERAL (SELECT unnest(generate_series(last_ts + INTERVAL 1 DAY, last_ts + INTERVAL 60 DAY,
+                                                     INTERVAL 1 DAY)) AS day) g
+      WHERE isodow(g.day) <= 5),
+n AS (SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts)::INTEGER AS step FROM d)
+SELECT symbol, step, ts FROM n WHERE step <= 30
+"""
+
+SERIES_COVERAGE_SQL = """
+SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts) AS bars,
+       (max(ts) - min(ts)) / 365.25 AS years
+FROM bars GROUP BY symbol
+"""
+
+DUPLICATE_BAR_KEYS_SQL = """
+SELECT symbol, count(*) AS bars, count(*) - count(DISTINCT ts) AS duplicate_keys FROM bars GROUP BY symbol
+"""
+
+OHLC_VIOLATIONS_SQL = f"""
+WITH {_DISTINCT}, f AS (
+  SELECT symbol, ts, open, high, low, close, coalesce(high < low, false) AS high_below_low,
+         coalesce(close > high, false) AS close_above_high, coalesce(close < low, false) AS close_below_low
+  FROM b)
+SELECT * FROM f WHERE high_below_low OR close_above_high OR close_below_low
+"""
+
+REPAIR_OHLC_SQL = f"""
+WITH {_DISTINCT}
+SELECT symbol, ts, open,
+       CASE WHEN open IS NULL AND high IS NULL AND close IS NULL THEN NULL
+            ELSE greatest(coalesce(open, -1e308), coalesce(high, -1e308), coalesce(close, -1e308)) END AS high,
+       CASE WHEN open IS NULL AND low IS NULL AND close IS NULL THEN NULL
+            ELSE least(coalesce(open, 1e308), coalesce(low, 1e308), coalesce(close, 1e308)) END AS low,
+       close, volume, adj_close
+FROM b
+"""
+
+PRICE_STATS_SQL = f"""
+WITH {_DISTINCT}
+SELECT symbol, count(close) AS n, min(close) AS min_close, max(close) AS max_close, avg(close) AS mean_close,
+       median(close) AS median_close, stddev_samp(close) AS stddev_close
+FROM b GROUP BY symbol
+"""
+
+ANNUAL_RETURNS_SQL = f"""
+WITH {_RETURNS}
+SELECT symbol, year(ts)::INTEGER AS year,
+       (coalesce(product(1 + daily_return), 1) - 1) * 100 AS annual_return_pct,
+       (coalesce(product(1 + daily_return), 1) - 1) * 100 > 0 AS positive, count(*) AS bars
+FROM r GROUP BY symbol, year(ts)
+"""
+
+ANNUAL_RETURN_SUMMARY_SQL = f"""
+WITH a AS ({ANNUAL_RETURNS_SQL}),
+best AS (SELECT symbol, year, annual_return_pct,
+                row_number() OVER (PARTITION BY symbol ORDER BY annual_return_pct DESC, year) AS rb,
+                row_number() OVER (PARTITION BY symbol ORDER BY annual_return_pct, year) AS rw FROM a)
+SELECT symbol, avg(annual_return_pct) AS mean_annual_return_pct,
+       max(year) FILTER (WHERE rb = 1) AS best_year, max(annual_return_pct) AS best_return_pct,
+       max(year) FILTER (WHERE rw = 1) AS worst_year, min(annual_return_pct) AS worst_return_pct
+FROM best GROUP BY symbol
+"""
+
+GROWTH_KPIS_SQL = f"""
+WITH {_DISTINCT}, g AS (
+  SELECT symbol, arg_min(close, ts) FILTER (WHERE close IS NOT NULL) AS first_close,
+         arg_max(close, ts) FILTER (WHERE close IS NOT NULL) AS last_close,
+         (max(ts) FILTER (WHERE close IS NOT NULL) - min(ts) FILTER (WHERE close IS NOT NULL)) / 365.25 AS years
+  FROM b GROUP BY symbol)
+SELECT symbol, first_close, last_close,
+       CASE WHEN first_close <> 0 THEN (last_close - first_close) / first_close * 100 END AS total_return_pct,
+       years,
+       CASE WHEN years > 0 AND first_close > 0 AND last_close > 0
+            THEN (pow(last_close / first_close, 1 / years) - 1) * 100 END AS cagr_pct
+FROM g
+"""
+
+VOLATILITY_SQL = f"""
+WITH {_RETURNS}
+SELECT symbol, stddev_samp(daily_return * 100) AS daily_volatility_pct,
+       stddev_samp(daily_return * 100) * sqrt(252) AS annual_volatility_pct
+FROM r GROUP BY symbol
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+WITH d AS ({DRAWDOWN_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY drawdown_pct, ts) AS rn
+      FROM d WHERE drawdown_pct IS NOT NULL)
+SELECT s.symbol, min(o.drawdown_pct) AS max_drawdown_pct, max(o.ts) FILTER (WHERE o.rn = 1) AS max_drawdown_date
+FROM (SELECT DISTINCT symbol FROM bars) s LEFT JOIN o USING (symbol) GROUP BY s.symbol
+"""
+
+SHARPE_DAILY_SQL = f"""
+WITH {_RETURNS}, s AS (SELECT symbol, avg(daily_return - 0.02 / 252) AS m, stddev_samp(daily_return - 0.02 / 252) AS sd
+                       FROM r GROUP BY symbol)
+SELECT symbol, CASE WHEN sd <> 0 THEN m / sd END AS sharpe_daily FROM s
+"""
+
+SHARPE_ANNUAL_SQL = f"""
+WITH {_RETURNS}, s AS (SELECT symbol, avg(daily_return * 100) AS m, stddev_samp(daily_return * 100) AS sd
+                       FROM r GROUP BY symbol)
+SELECT symbol, CASE WHEN sd <> 0 THEN (m * 252 - 2) / (sd * sqrt(252)) END AS sharpe_annual FROM s
+"""
+
+RETURN_RISK_RATIO_SQL = f"""
+WITH g AS ({GROWTH_KPIS_SQL}), v AS ({VOLATILITY_SQL})
+SELECT symbol, CASE WHEN annual_volatility_pct <> 0 THEN cagr_pct / annual_volatility_pct END AS return_risk_ratio
+FROM g JOIN v USING (symbol)
+"""
+
+SERIES_MEANS_SQL = f"""
+WITH {_RETURNS}, q AS (SELECT *, daily_return * 100 AS daily_return_pct FROM r),
+v AS (SELECT *, {_stddev(30, 'daily_return_pct', 'stddev_samp')} AS vol30 FROM q)
+SELECT symbol, avg(vol30) AS mean_volatility_30_pct, avg(daily_return_pct) AS mean_daily_return_pct
+FROM v GROUP BY symbol
+"""
+
+RETURN_HISTOGRAM_SQL = f"""
+WITH {_RETURNS}, q AS (SELECT symbol, daily_return * 100 AS x FROM r WHERE daily_return IS NOT NULL),
+e0 AS (SELECT symbol, min(x) AS lo0, max(x) AS hi0 FROM q GROUP BY symbol),
+e AS (SELECT symbol, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM e0),
+w AS (SELECT symbol, lo, (hi - lo) / 100 AS w FROM e),
+c AS (SELECT q.symbol, least(100, CAST(floor((x - lo) / w) AS INTEGER) + 1) AS bin, count(*) AS cnt
+      FROM q JOIN w USING (symbol) GROUP BY ALL),
+g AS (SELECT symbol, lo, w, unnest(range(1, 101)) AS bin FROM w)
+SELECT g.symbol, g.bin::INTEGER AS bin, lo + (g.bin - 1) * w AS lower, lo + g.bin * w AS upper,
+       coalesce(c.cnt, 0) AS count
+FROM g LEFT JOIN c ON g.symbol = c.symbol AND g.bin = c.bin
+"""
+
+_LATEST_SMA = (_DISTINCT + f", s AS (SELECT *, {_sma(50)} AS sma50, {_sma(200)} AS sma200, "
+               "row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM b), "
+               "l AS (SELECT symbol, ts, close, sma50, sma200 FROM s WHERE rn = 1)")
+
+POSITION_VS_SMA_SQL = f"""
+WITH {_LATEST_SMA}
+SELECT symbol, ts, close, sma50, sma200,
+       CASE WHEN sma50 <> 0 THEN (close - sma50) / sma50 * 100 END AS position_vs_sma50_pct,
+       CASE WHEN sma200 <> 0 THEN (close - sma200) / sma200 * 100 END AS position_vs_sma200_pct
+FROM l
+"""
+
+TREND_REGIME_SQL = f"""
+WITH {_LATEST_SMA},
+t AS (SELECT *, CASE WHEN round(close - sma50, 9) > 0 AND round(sma50 - sma200, 9) > 0 THEN 'strong_up'
+                     WHEN round(close - sma50, 9) > 0 THEN 'moderate_up'
+                     WHEN round(close - sma50, 9) < 0 AND round(sma50 - sma200, 9) < 0 THEN 'strong_down'
+                     ELSE 'mixed' END AS trend FROM l)
+SELECT symbol, ts, close, sma50, sma200, trend,
+       CASE WHEN trend IN ('strong_up', 'moderate_up') THEN 'buy' WHEN trend = 'strong_down' THEN 'sell'
+            ELSE 'wait' END AS signal
+FROM t
+"""
+
+UPSERT_BARS_SQL = "SELECT DISTINCT * FROM bars"

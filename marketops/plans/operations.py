@@ -328,3 +328,127 @@ def datalake_build(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     objects += [(v, "view", spark.table(lake.name(v))) for v in VIEWS]
     objects += [(t, "kpi", lake.table(t)) for t in KPI_TABLES]
     return _counts(spark, objects, "object string, kind string, rows bigint")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the raw exports,
+# used by the tests as an independent second computation.
+
+_CLEAN_NET = "c AS (SELECT * FROM network_logs WHERE port BETWEEN 0 AND 65535 AND bytes_sent >= 0)"
+_CLEAN_TX = "t AS (SELECT * FROM transactions WHERE amount >= 0 AND NOT isnan(amount))"
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL{nan}) AS nulls FROM {t}"
+    for t, cols in [("network_logs", ["log_id", "src_ip", "dst_ip", "port", "bytes_sent", "bytes_received",
+                                      "status"]),
+                    ("app_logs", ["log_id", "user_id", "event", "status", "timestamp"]),
+                    ("client_accounts", ["client_id", "age", "country"]),
+                    ("transactions", ["tX_ID", "amount", "pmntMode", "date"]),
+                    ("bars", ["symbol", "ts", "open", "high", "low", "close", "volume", "adj_close"])]
+    for c in cols
+    for nan in [f" OR isnan({c})" if c in ("amount", "open", "high", "low", "close", "adj_close") else ""])
+
+DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicates"
+    for t in RAW_TABLES)
+
+VALUE_RANGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value "
+    f"FROM {t} WHERE NOT isnan({c}::DOUBLE)"
+    for t, c in [("network_logs", "port"), ("network_logs", "bytes_sent"), ("network_logs", "bytes_received"),
+                 ("transactions", "amount")])
+
+DISTINCT_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{t}' AS \"table\", '{c}' AS \"column\", {c} AS value FROM {t}"
+    for t, cols in CATEGORICAL.items() for c in cols)
+
+NETWORK_REJECTS_SQL = """
+SELECT 'port' AS rule, * FROM network_logs WHERE port < 0 OR port > 65535
+UNION ALL
+SELECT 'bytes' AS rule, * FROM network_logs WHERE bytes_sent < 0
+"""
+
+TRANSACTION_REJECTS_SQL = """
+SELECT tX_ID AS transaction_id, amount, pmntMode AS payment_mode,
+       strptime(date, '%d/%m/%Y %H:%M:%S') AS date
+FROM transactions WHERE amount < 0
+"""
+
+UNCLASSIFIED_ROWS_SQL = """
+SELECT 'network_logs' AS source, log_id AS row_id FROM network_logs
+WHERE NOT coalesce(port BETWEEN 0 AND 65535 AND bytes_sent >= 0, false)
+  AND NOT coalesce(port < 0 OR port > 65535, false) AND NOT coalesce(bytes_sent < 0, false)
+UNION ALL
+SELECT 'transactions' AS source, tX_ID AS row_id FROM transactions WHERE amount IS NULL OR isnan(amount)
+"""
+
+USER_ACTIVITY_COUNTS_SQL = "SELECT user_id, count(*) AS nb_connexions FROM app_logs GROUP BY user_id"
+
+SOURCE_IP_COUNTS_SQL = f"WITH {_CLEAN_NET} SELECT src_ip, count(*) AS nb FROM c GROUP BY src_ip"
+
+HOURLY_TRAFFIC_SQL = """
+SELECT strftime(strptime("timestamp", '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H') AS heure, count(*) AS nb_connexions
+FROM app_logs GROUP BY 1
+"""
+
+TOP_USERS_SQL = """
+SELECT user_id, count(*) AS nb_connexions FROM app_logs GROUP BY user_id
+ORDER BY nb_connexions DESC, user_id ASC NULLS FIRST LIMIT 10
+"""
+
+TOP_SOURCE_IPS_SQL = f"""
+WITH {_CLEAN_NET} SELECT src_ip, count(*) AS nb FROM c GROUP BY src_ip ORDER BY nb DESC, src_ip LIMIT 10
+"""
+
+TOP_PORTS_SQL = f"""
+WITH {_CLEAN_NET} SELECT port, count(*) AS nb FROM c GROUP BY port ORDER BY nb DESC, port LIMIT 10
+"""
+
+PAYMENT_SUMMARY_SQL = f"""
+WITH {_CLEAN_TX}
+SELECT pmntMode AS payment_mode, count(*) AS nb, round(sum(amount::DECIMAL(24, 8)), 2)::DOUBLE AS total
+FROM t GROUP BY pmntMode
+"""
+
+PAYMENT_SHARE_SQL = f"""
+WITH {_CLEAN_TX}, m AS (SELECT pmntMode AS payment_mode, sum(amount) AS total FROM t GROUP BY pmntMode)
+SELECT payment_mode, total, CASE WHEN sum(total) OVER () <> 0 THEN total / sum(total) OVER () END AS share FROM m
+"""
+
+IP_PORT_PAIR_COUNTS_SQL = f"WITH {_CLEAN_NET} SELECT src_ip, port, count(*) AS nb FROM c GROUP BY src_ip, port"
+
+_TOP_KEYS = (_CLEAN_NET + ", "
+             "ti AS (SELECT src_ip, count(*) AS nb FROM c GROUP BY src_ip ORDER BY nb DESC, src_ip LIMIT 15), "
+             "tp AS (SELECT port, count(*) AS nb FROM c GROUP BY port ORDER BY nb DESC, port LIMIT 15)")
+
+HEATMAP_TOP_KEYS_SQL = f"""
+WITH {_TOP_KEYS}
+SELECT 'src_ip' AS axis, src_ip AS key, nb, row_number() OVER (ORDER BY nb DESC, src_ip)::INTEGER AS rank FROM ti
+UNION ALL
+SELECT 'port' AS axis, CAST(port AS VARCHAR) AS key, nb, row_number() OVER (ORDER BY nb DESC, port)::INTEGER AS rank
+FROM tp
+"""
+
+TRAFFIC_HEATMAP_SQL = f"""
+WITH {_TOP_KEYS},
+kept AS (SELECT src_ip, port, count(*) AS nb FROM c
+         WHERE src_ip IN (SELECT src_ip FROM ti) AND port IN (SELECT port FROM tp) GROUP BY src_ip, port),
+r AS (SELECT DISTINCT src_ip FROM kept), k AS (SELECT DISTINCT port FROM kept)
+SELECT r.src_ip, k.port, coalesce(kept.nb, 0) AS nb
+FROM r CROSS JOIN k LEFT JOIN kept ON kept.src_ip = r.src_ip AND kept.port = k.port
+"""
+
+INGEST_NETWORK_LOGS_SQL = "SELECT * FROM network_logs WHERE port BETWEEN 0 AND 65535 AND bytes_sent >= 0"
+
+INGEST_APP_LOGS_SQL = """
+SELECT log_id, user_id, event, status, strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS "timestamp" FROM app_logs
+"""
+
+INGEST_TRANSACTIONS_SQL = """
+SELECT tX_ID AS transaction_id, amount, pmntMode AS payment_mode, strptime(date, '%d/%m/%Y %H:%M:%S') AS date
+FROM transactions WHERE amount >= 0 AND NOT isnan(amount)
+"""
+
+INGEST_CLIENT_ACCOUNTS_SQL = "SELECT client_id, age AS user_age, country FROM client_accounts"
