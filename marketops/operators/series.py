@@ -224,6 +224,24 @@ def future_business_days(bars: DataFrame, n: int = 30) -> DataFrame:
         KEY, (F.col("_pos") + 1).cast("int").alias("step"), TIME)
 
 
+def business_days(start: str | Column, end: str | Column) -> Column:
+    """Array of the weekdays (Monday to Friday) from ``start`` to ``end``, both included; no holidays."""
+    return F.filter(F.sequence(col_of(start), col_of(end)), lambda d: F.weekday(d) < 5)
+
+
+def missing_weekdays(bars: DataFrame) -> DataFrame:
+    """Weekdays between each symbol's first and last bar that have no bar (halts, holidays, gaps).
+
+    The calendar is generated per symbol from its own span and anti-joined
+    with the distinct bars on (symbol, ts), so it never leaves the executors.
+    """
+    spans = bars.groupBy(KEY).agg(F.min(TIME).alias("_first"), F.max(TIME).alias("_last"))
+    calendar = spans.select(KEY, F.explode(business_days("_first", "_last")).alias(TIME))
+    present = distinct_bars(bars).select(KEY, TIME)
+    return (calendar.join(present, [KEY, TIME], "left_anti")
+            .withColumn("weekday", F.date_format(TIME, "EEEE")))
+
+
 def series_coverage(bars: DataFrame) -> DataFrame:
     """First and last day, distinct bar count and years covered, per symbol."""
     return (distinct_bars(bars).groupBy(KEY)

@@ -151,6 +151,11 @@ def series_head_tail_last(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     return series_head_tail(spark, data_dir, n, "last")
 
 
+def missing_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays inside each symbol's span that have no bar."""
+    return ser.missing_weekdays(bars_table(spark, data_dir)).select(KEY, TIME, "weekday")
+
+
 def future_business_days(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The next ``n`` weekdays after each symbol's last bar."""
     return ser.future_business_days(bars_table(spark, data_dir), n)
@@ -724,3 +729,15 @@ FROM t
 """
 
 UPSERT_BARS_SQL = "SELECT DISTINCT * FROM bars"
+
+SERIES_HEAD_TAIL_LAST_SQL = f"""
+WITH {_DISTINCT}, r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC)::INTEGER AS position FROM b)
+SELECT symbol, ts, position, open, high, low, close, volume, adj_close FROM r WHERE position <= 10
+"""
+
+MISSING_WEEKDAYS_SQL = """
+WITH s AS (SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts FROM bars GROUP BY symbol),
+c AS (SELECT symbol, CAST(unnest(generate_series(first_ts, last_ts, INTERVAL 1 DAY)) AS DATE) AS ts FROM s)
+SELECT symbol, ts, dayname(ts) AS weekday FROM c
+WHERE isodow(ts) <= 5 AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = c.symbol AND b.ts = c.ts)
+"""
