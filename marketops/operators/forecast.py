@@ -4,16 +4,16 @@ hold-out errors and a recursive multi-step forecast.
 Scaling statistics are one global aggregate (seven means and deviations), the
 only values brought to the driver.  The forest is fitted by MLlib on the
 executors.  The forecast keeps one state row per symbol (its last 200 closes
-and the current features) and advances all symbols together one step per
-``model.transform``; the plan is cut every few steps with a reliable
-checkpoint in the session's shared checkpoint folder, so lineage stays short
-and a lost executor recomputes at most a few steps.
+and the current features) and advances all symbols in one pass with the fitted trees broadcast as
+numpy node arrays (see :mod:`marketops.operators.forest_eval`).
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from marketops.operators.series import KEY, TIME, series_window, weekdays_after, with_moving_averages, \
     with_next_close
-from marketops.session import checkpoint_root
+from marketops.operators.forest_eval import forest_arrays, predict_forest
+from marketops.session import scratch_path
 
 FEATURES = ["open", "high", "low", "close", "volume", "sma50", "sma200"]
 SCALED = [f"z_{c}" for c in FEATURES]
@@ -119,29 +120,44 @@ def _mean_of_last(arr: Column, n: int) -> Column:
 
 
 def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tuple[float, float]],
-                       series: DataFrame, steps: int = 30, checkpoint_every: int = 5) -> DataFrame:
+                       series: DataFrame, steps: int = 30) -> DataFrame:
     """Predict the next close, append it as a bar (open = high = low = close = prediction,
     volume carried over), recompute the two averages from the last closes, and repeat.
 
-    Returns one row per (symbol, step) with the step's weekday and predicted close.
+    All steps of all symbols run in one ``mapInPandas`` pass: each task holds
+    the broadcast node arrays of the forest and advances the state rows of its
+    Arrow batches together, one vectorized prediction per step.  Returns one
+    row per (symbol, step) with the step's weekday and predicted close.
     """
+    spark = series.sparkSession
+    arrays = forest_arrays(spark, model, scratch_path(spark, "forest-nodes"))
+    shared = spark.sparkContext.broadcast(arrays)
+    means = np.array([stats[c][0] for c in FEATURES], dtype="float64")
+    sds = np.array([stats[c][1] or 0.0 for c in FEATURES], dtype="float64")
+
+    def advance(batches):
+        forest = shared.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            closes = np.vstack(pdf["closes"].to_numpy()).astype("float64")
+            current = pdf[FEATURES].to_numpy(dtype="float64")
+            preds = np.empty((len(pdf), steps))
+            for step in range(steps):
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    z = np.where(sds > 0, (current - means) / np.where(sds > 0, sds, 1.0), 0.0)
+                p = predict_forest(forest, z)
+                preds[:, step] = p
+                closes = np.concatenate([closes[:, 1:], p[:, None]], axis=1)
+                current = np.column_stack([p, p, p, p, current[:, 4], closes[:, -SHORT_WINDOW:].mean(axis=1),
+                                           closes.mean(axis=1)])
+            yield pd.DataFrame({KEY: pdf[KEY], "anchor": pdf["anchor"], "preds": list(preds)})
+
     state = forecast_state(series)
-    checkpoint_root(series.sparkSession)
-    for step in range(1, steps + 1):
-        pred = predict(model, standardize(state, stats)).drop(*SCALED)
-        p = F.col("prediction")
-        closes = F.slice(F.concat(F.col("closes"), F.array(p)), 2, LONG_WINDOW)
-        state = pred.select(
-            KEY, "anchor", closes.alias("closes"), p.alias("open"), p.alias("high"), p.alias("low"),
-            p.alias("close"), "volume", F.lit(None).cast("double").alias("sma50"),
-            F.lit(None).cast("double").alias("sma200"), F.concat("preds", F.array(p)).alias("preds"))
-        state = state.withColumns({"sma50": _mean_of_last(F.col("closes"), SHORT_WINDOW),
-                                   "sma200": _mean_of_last(F.col("closes"), LONG_WINDOW)})
-        if step % checkpoint_every == 0 and step < steps:
-            state = state.checkpoint(eager=True)
+    out = state.mapInPandas(advance, schema=f"{KEY} string, anchor date, preds array<double>")
     days = weekdays_after(F.col("anchor"), steps)
-    return state.select(KEY, F.inline(F.arrays_zip(F.sequence(F.lit(1), F.lit(steps)).alias("step"),
-                                                   days.alias(TIME), F.col("preds").alias("predicted_close"))))
+    return out.select(KEY, F.inline(F.arrays_zip(F.sequence(F.lit(1), F.lit(steps)).alias("step"),
+                                                 days.alias(TIME), F.col("preds").alias("predicted_close"))))
 
 
 def naive_forecast_metrics(series: DataFrame) -> DataFrame:

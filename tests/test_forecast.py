@@ -53,3 +53,15 @@ def test_forecast_appends_the_prediction_as_a_bar(spark):
     df = spark.createDataFrame([([float(x) for x in range(1, 201)],)], "closes array<double>")
     nxt = df.select(F.slice(F.concat("closes", F.array(F.lit(999.0))), 2, 200).alias("c")).first()["c"]
     assert nxt[0] == 2.0 and nxt[-1] == 999.0 and len(nxt) == 200
+
+
+def test_broadcast_forest_predicts_like_mllib(spark, scratch_dir):
+    import os
+
+    from marketops.operators.forest_eval import forest_arrays, predict_forest
+    folder = data_dir(SCALE)
+    model, stats, test, _ = models.fitted_model(spark, folder)
+    scored = fc.predict(model, fc.standardize(test, stats)).toPandas()
+    arrays = forest_arrays(spark, model, os.path.join(scratch_dir, "nodes"))
+    mine = predict_forest(arrays, scored[fc.SCALED].to_numpy())
+    assert abs(mine - scored["prediction"].to_numpy()).max() < 1e-9
