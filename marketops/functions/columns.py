@@ -99,3 +99,24 @@ def daily_range_pct(high: str | Column = "high", low: str | Column = "low",
                     close: str | Column = "close") -> Column:
     """``(high - low) / close x 100``; NULL when close is 0 or a price is missing."""
     return safe_div(col_of(high) - col_of(low), col_of(close)) * 100
+
+
+def format_kpi(value: str | Column, style: str = "number", year: str | Column | None = None) -> Column:
+    """Display text of a key figure; NULL stays NULL.
+
+    Styles: ``number`` (two decimals), ``signed`` (two decimals with a sign),
+    ``percent`` (two decimals and ``%``), ``signed_percent``, ``percent_year``
+    (``value% (year)``) and ``date`` (ISO date).
+    """
+    v = col_of(value)
+    if style == "date":
+        return F.date_format(v, "yyyy-MM-dd")
+    two = F.format_string("%.2f", v)
+    signed = F.format_string("%+.2f", v)
+    text = {"number": two, "signed": signed, "percent": F.concat(two, F.lit("%")),
+            "signed_percent": F.concat(signed, F.lit("%"))}.get(style)
+    if style == "percent_year":
+        text = F.concat(two, F.lit("% ("), col_of(year).cast("string"), F.lit(")"))
+    if text is None:
+        raise ValueError(f"unknown style {style!r}")
+    return F.when(v.isNotNull(), text)

@@ -120,15 +120,20 @@ def _mean_of_last(arr: Column, n: int) -> Column:
 
 
 def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tuple[float, float]],
-                       series: DataFrame, steps: int = 30) -> DataFrame:
+                       series: DataFrame, steps: int = 30, mode: str = "rebuild") -> DataFrame:
     """Predict the next close, append it as a bar (open = high = low = close = prediction,
     volume carried over), recompute the two averages from the last closes, and repeat.
 
+    ``mode="rotate"`` instead shifts the seven feature values left by one and
+    puts the prediction last, the update of the original single-ticker script.
+
     All steps of all symbols run in one ``mapInPandas`` pass: each task holds
     the broadcast node arrays of the forest and advances the state rows of its
     Arrow batches together, one vectorized prediction per step.  Returns one
     row per (symbol, step) with the step's weekday and predicted close.
     """
+    if mode not in ("rebuild", "rotate"):
+        raise ValueError("mode must be 'rebuild' or 'rotate'")
     spark = series.sparkSession
     arrays = forest_arrays(spark, model, scratch_path(spark, "forest-nodes"))
     shared = spark.sparkContext.broadcast(arrays)
@@ -148,9 +153,8 @@ def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tupl
                     z = np.where(sds > 0, (current - means) / np.where(sds > 0, sds, 1.0), 0.0)
                 p = predict_forest(forest, z)
                 preds[:, step] = p
+                current = next_features(current, closes, p, mode)
                 closes = np.concatenate([closes[:, 1:], p[:, None]], axis=1)
-                current = np.column_stack([p, p, p, p, current[:, 4], closes[:, -SHORT_WINDOW:].mean(axis=1),
-                                           closes.mean(axis=1)])
             yield pd.DataFrame({KEY: pdf[KEY], "anchor": pdf["anchor"], "preds": list(preds)})
 
     state = forecast_state(series)
@@ -160,6 +164,15 @@ def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tupl
                                                  days.alias(TIME), F.col("preds").alias("predicted_close"))))
 
 
+def next_features(current: np.ndarray, closes: np.ndarray, pred: np.ndarray, mode: str = "rebuild") -> np.ndarray:
+    """Features of the next step from the current ones, the last closes and the prediction."""
+    if mode == "rotate":
+        return np.concatenate([current[:, 1:], pred[:, None]], axis=1)
+    window = np.concatenate([closes[:, 1:], pred[:, None]], axis=1)
+    return np.column_stack([pred, pred, pred, pred, current[:, 4], window[:, -SHORT_WINDOW:].mean(axis=1),
+                            window.mean(axis=1)])
+
+
 def naive_forecast_metrics(series: DataFrame) -> DataFrame:
     """Errors of predicting each next close with today's close, per symbol."""
     nxt = F.lead("close").over(series_window())

@@ -241,3 +241,27 @@ def test_changing_a_later_bar_keeps_earlier_values(spark):
     two = indicators.with_recursive_indicators(ser.series_input(bars(spark, changed)))
     assert column(one, "rsi")[:-1] == column(two, "rsi")[:-1]
     assert column(one, "macd")[:-1] == column(two, "macd")[:-1]
+
+
+def test_forecast_feature_updates():
+    import numpy as np
+
+    from marketops.operators.forecast import next_features
+    current = np.array([[1.0, 2, 3, 4, 5, 6, 7]])
+    assert list(next_features(current, np.ones((1, 200)), np.array([9.0]), "rotate")[0]) == [2, 3, 4, 5, 6, 7, 9]
+    closes = np.arange(1.0, 201.0)[None, :]
+    rebuilt = next_features(current, closes, np.array([500.0]))[0]
+    window = list(range(2, 201)) + [500]
+    assert list(rebuilt[:5]) == [500, 500, 500, 500, 5]
+    assert rebuilt[5] == pytest.approx(sum(window[-50:]) / 50)
+    assert rebuilt[6] == pytest.approx(sum(window) / 200)
+
+
+def test_kpi_display_text(spark):
+    from marketops.functions.columns import format_kpi
+    df = spark.createDataFrame([(12.345, 2019, dt.date(2020, 3, 1)), (None, None, None)],
+                               "v double, y int, d date")
+    rows = df.select(format_kpi("v", "signed_percent").alias("a"), format_kpi("v", "percent_year", "y").alias("b"),
+                     format_kpi("d", "date").alias("c")).collect()
+    assert tuple(rows[0]) == ("+12.35%", "12.35% (2019)", "2020-03-01")
+    assert tuple(rows[1]) == (None, None, None)
