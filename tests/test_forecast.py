@@ -34,8 +34,8 @@ def test_standardized_features_have_zero_mean(spark):
 def test_forest_beats_the_mean_and_forecast_is_well_formed(spark):
     folder = data_dir(SCALE)
     ev = models.forest_evaluation(spark, folder).first()
-    _, stats, test, counts = models.fitted_model(spark, folder)
-    train = fc.split(models.training_set(spark, folder)).where(~F.col("is_test"))
+    rows = models.split_rows(spark, folder)
+    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     mean_label = train.agg(F.avg("label")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("label") - mean_label) ** 2))).first()[0]
     assert 0 <= ev["mae"] <= ev["rmse"] < baseline
@@ -60,8 +60,9 @@ def test_broadcast_forest_predicts_like_mllib(spark, scratch_dir):
 
     from marketops.operators.forest_eval import forest_arrays, predict_forest
     folder = data_dir(SCALE)
-    model, stats, test, _ = models.fitted_model(spark, folder)
-    scored = fc.predict(model, fc.standardize(test, stats)).toPandas()
-    arrays = forest_arrays(spark, model, os.path.join(scratch_dir, "nodes"))
+    fit = models.fitted_model(spark, folder)
+    test = models.split_rows(spark, folder).where(F.col("is_test"))
+    scored = fc.predict(fit.model, fc.standardize(test, fit.stats)).toPandas()
+    arrays = forest_arrays(spark, fit.model, os.path.join(scratch_dir, "nodes"))
     mine = predict_forest(arrays, scored[fc.SCALED].to_numpy())
     assert abs(mine - scored["prediction"].to_numpy()).max() < 1e-9
