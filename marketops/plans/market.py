@@ -245,12 +245,19 @@ LATEST_INDICATORS = [TIME, "close", "rsi", "macd", "macd_signal", "sma50", "sma2
 
 
 def indicator_snapshot(series: DataFrame) -> DataFrame:
-    """Latest indicators, daily Sharpe ratio and recommendation per symbol."""
+    """Latest indicators, daily Sharpe ratio and recommendation per symbol.
+
+    The latest values and the Sharpe ratio come from one aggregate over the
+    indicator frame, so the recursive-indicator pass runs once.
+    """
     frame = indicator_frame(series)
-    latest = ser.latest_of(frame, LATEST_INDICATORS)
-    sharpe = risk.sharpe_daily(frame)
-    return (latest.join(sharpe, KEY, "left")
-            .withColumn("recommendation", scoring.strength_recommendation("strength")))
+    cols = [c for c in LATEST_INDICATORS if c != KEY]
+    e = F.col("daily_return") - F.lit(risk.RISK_FREE_RATE / 252)
+    snap = frame.groupBy(KEY).agg(F.max_by(F.struct(*cols), TIME).alias("_b"), F.avg(e).alias("_m"),
+                                  F.stddev_samp(e).alias("_s"))
+    return snap.select(KEY, *[F.col(f"_b.{c}").alias(c) for c in cols],
+                       F.try_divide(F.col("_m"), F.col("_s")).alias("sharpe_daily"),
+                       scoring.strength_recommendation(F.col("_b.strength")).alias("recommendation"))
 
 
 def indicator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,30 +354,63 @@ def return_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- performance report
 
+def keyed_series(bars: DataFrame) -> DataFrame:
+    """Distinct bars (NaN prices as NULL) with ``_copies``, the number of rows given for the key."""
+    prices = ("open", "high", "low", "close", "adj_close")
+    firsts = [F.first(c).alias(c) for c in bars.columns if c not in (KEY, TIME)]
+    keyed = bars.groupBy(KEY, TIME).agg(*firsts, F.count("*").alias("_copies"))
+    return keyed.select(KEY, TIME, *[F.when(~F.isnan(c), F.col(c)).alias(c) if c in prices else F.col(c)
+                                     for c in bars.columns if c not in (KEY, TIME)], "_copies")
+
+
 def performance_figures(series: DataFrame) -> DataFrame:
     """All per-symbol figures of the performance study in one wide row per symbol.
 
-    One window pass adds returns, drawdown and the two moving averages; one
-    aggregate per symbol then takes growth, volatility, Sharpe, drawdown and
-    the latest bar's values, and a second aggregate per (symbol, year) feeds
-    the annual figures.  Both aggregates leave the data hash-partitioned by
-    symbol, so joining them adds no exchange.
+    One window pass adds returns, drawdown and the two moving averages.  A
+    first aggregate per (symbol, year) reduces the bars to yearly partials:
+    compounded growth, first and last close, count, mean and squared
+    deviations of the returns, deepest drawdown, the last bar, and (when the
+    input carries ``_copies``) quality counts.  A second aggregate merges the
+    partials per symbol (deviations by the parallel-variance rule), so the
+    whole report is one scan, one window stage and two small aggregates.
     """
     df = ser.with_daily_returns(series)
     df = ser.with_drawdown(df)
     df = ser.with_moving_averages(df, (50, 200))
-    has_close = F.col("close").isNotNull()
-    ts_if = F.when(has_close, F.col(TIME))
-    r, rp, dd = F.col("daily_return"), F.col("daily_return_pct"), F.col("drawdown_pct")
-    excess = r - F.lit(risk.RISK_FREE_RATE / 252)
-    per_symbol = df.groupBy(KEY).agg(
-        F.min_by("close", ts_if).alias("first_close"), F.max_by("close", ts_if).alias("last_close"),
-        F.min(ts_if).alias("_t0"), F.max(ts_if).alias("_t1"),
-        F.avg(rp).alias("_mean_rp"), F.stddev_samp(rp).alias("daily_volatility_pct"),
-        F.avg(excess).alias("_mean_e"), F.stddev_samp(excess).alias("_sd_e"),
-        F.min(dd).alias("max_drawdown_pct"),
-        F.min_by(TIME, F.when(dd.isNotNull(), F.struct(dd, F.col(TIME)))).alias("max_drawdown_date"),
-        F.max_by(F.struct("close", "sma50", "sma200"), TIME).alias("_last"))
+    ts_if = F.when(F.col("close").isNotNull(), F.col(TIME))
+    rp, dd = F.col("daily_return_pct"), F.col("drawdown_pct")
+    quality = []
+    if "_copies" in df.columns:
+        nulls = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in ("open", "high", "low", "close", "volume"))
+        bad = ((F.col("high") < F.col("low")) | (F.col("close") > F.col("high")) | (F.col("close") < F.col("low")))
+        quality = [F.sum(nulls).alias("_nulls"), F.sum(F.col("_copies") - 1).alias("_repeats"),
+                   F.count_if(F.coalesce(bad, F.lit(False))).alias("_bad")]
+    growth = F.coalesce(F.product(F.lit(1.0) + F.col("daily_return")), F.lit(1.0))
+    yearly = df.groupBy(KEY, F.year(TIME).cast("int").alias("year")).agg(
+        ((growth - 1) * 100).alias("annual_return_pct"),
+        F.min_by("close", ts_if).alias("_y_first"), F.min(ts_if).alias("_y_t0"),
+        F.max_by("close", ts_if).alias("_y_last"), F.max(ts_if).alias("_y_t1"),
+        F.count(rp).alias("_n"), F.avg(rp).alias("_mean"), (F.var_pop(rp) * F.count(rp)).alias("_m2"),
+        F.min(dd).alias("_y_dd"), F.min_by(TIME, F.when(dd.isNotNull(), F.struct(dd, F.col(TIME)))).alias("_y_dd_ts"),
+        F.max_by(F.struct("close", "sma50", "sma200"), TIME).alias("_y_bar"), *quality)
+    r, y = F.col("annual_return_pct"), F.col("year")
+    n, mean = F.col("_n"), F.col("_mean")
+    per_symbol = yearly.groupBy(KEY).agg(
+        F.min_by("_y_first", "_y_t0").alias("first_close"), F.max_by("_y_last", "_y_t1").alias("last_close"),
+        F.min("_y_t0").alias("_t0"), F.max("_y_t1").alias("_t1"),
+        F.sum(n).alias("_N"), F.sum(n * mean).alias("_S"), F.sum(F.col("_m2") + n * mean * mean).alias("_Q"),
+        F.min("_y_dd").alias("max_drawdown_pct"),
+        F.min_by("_y_dd_ts", F.when(F.col("_y_dd").isNotNull(), F.struct("_y_dd", "_y_dd_ts")))
+        .alias("max_drawdown_date"),
+        F.max_by("_y_bar", "year").alias("_last"),
+        F.avg(r).alias("mean_annual_return_pct"),
+        F.max_by(y, F.struct(r, -y)).alias("best_year"), F.max(r).alias("best_return_pct"),
+        F.min_by(y, F.struct(r, y)).alias("worst_year"), F.min(r).alias("worst_return_pct"),
+        *([F.sum("_nulls").cast("long").alias("null_values"), F.sum("_repeats").cast("long").alias("repeated_bars"),
+           F.sum("_bad").cast("long").alias("ohlc_violations")] if quality else []))
+    N = F.col("_N")
+    mean_rp = F.when(N > 0, F.col("_S") / N)
+    var_rp = F.when(N > 1, F.greatest(F.col("_Q") - N * mean_rp * mean_rp, F.lit(0.0)) / (N - 1))
     years = F.datediff("_t1", "_t0") / F.lit(365.25)
     first, last = F.col("first_close"), F.col("last_close")
     per_symbol = (per_symbol
@@ -378,19 +418,19 @@ def performance_figures(series: DataFrame) -> DataFrame:
                   .withColumn("total_return_pct", F.try_divide(last - first, first) * 100)
                   .withColumn("cagr_pct", F.when((F.col("years") > 0) & (first > 0) & (last > 0),
                                                  (F.pow(last / first, 1.0 / F.col("years")) - 1) * 100))
+                  .withColumn("daily_volatility_pct", F.sqrt(var_rp))
                   .withColumn("annual_volatility_pct", F.col("daily_volatility_pct") * F.lit(risk.SQRT_YEAR))
-                  .withColumn("sharpe", F.try_divide(F.col("_mean_rp") * 252 - risk.RISK_FREE_RATE * 100,
+                  .withColumn("sharpe", F.try_divide(mean_rp * 252 - risk.RISK_FREE_RATE * 100,
                                                      F.col("annual_volatility_pct")))
-                  .withColumn("sharpe_daily", F.try_divide(F.col("_mean_e"), F.col("_sd_e")))
+                  .withColumn("sharpe_daily", F.try_divide(mean_rp / 100 - F.lit(risk.RISK_FREE_RATE / 252),
+                                                           F.col("daily_volatility_pct") / 100))
                   .withColumn("return_risk_ratio", F.try_divide(F.col("cagr_pct"), F.col("annual_volatility_pct")))
                   .withColumns({"close": F.col("_last.close"), "sma50": F.col("_last.sma50"),
                                 "sma200": F.col("_last.sma200")}))
     per_symbol = scoring.with_trend_regime(scoring.with_position_vs_sma(per_symbol))
     per_symbol = per_symbol.withColumnRenamed("signal", "technical_signal")
     per_symbol = scoring.with_composite_score(per_symbol, signal="technical_signal")
-    per_symbol = scoring.with_investment_recommendation(per_symbol)
-    annual = risk.annual_return_summary(risk.annual_returns(df))
-    return per_symbol.join(annual, KEY, "left")
+    return scoring.with_investment_recommendation(per_symbol)
 
 
 def composite_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,28 +452,10 @@ REPORT_COLUMNS = [KEY, "total_return_pct", "cagr_pct", "mean_annual_return_pct",
                   "confidence"]
 
 
-def quality_counts(bars: DataFrame) -> DataFrame:
-    """Per symbol: NULL price and volume values, repeated bars and OHLC violations over distinct bars."""
-    keyed = bars.groupBy(KEY, TIME).agg(
-        F.count("*").alias("_copies"),
-        *[F.first(c).alias(c) for c in ("open", "high", "low", "close", "volume")])
-    nulls = sum(F.when(F.col(c).isNull() | (F.isnan(c) if c != "volume" else F.lit(False)), 1).otherwise(0)
-                for c in ("open", "high", "low", "close", "volume"))
-    flagged = ser.ohlc_flags(keyed)
-    bad = F.col("high_below_low") | F.col("close_above_high") | F.col("close_below_low")
-    return flagged.groupBy(KEY).agg(
-        F.sum(nulls).cast("long").alias("null_values"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("repeated_bars"),
-        F.count_if(bad).cast("long").alias("ohlc_violations"))
-
-
 def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol performance and risk report with quality counts, score and verdict."""
-    bars = bars_table(spark, data_dir)
-    figures = performance_figures(ser.series_input(bars))
-    quality = quality_counts(bars)
-    return figures.join(quality, KEY, "left").select(*REPORT_COLUMNS, "null_values", "repeated_bars",
-                                                     "ohlc_violations")
+    figures = performance_figures(keyed_series(bars_table(spark, data_dir)))
+    return figures.select(*REPORT_COLUMNS, "null_values", "repeated_bars", "ohlc_violations")
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
