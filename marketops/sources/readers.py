@@ -18,27 +18,34 @@ from pyspark.sql.types import StructType
 from marketops.sources.schemas import SCHEMAS
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in a data folder (one Parquet file or folder per table)."""
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` in a data folder (one file or folder per table)."""
+    return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    reader = spark.read
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    ``fmt`` is ``parquet`` (the default) or ``csv`` for comma-separated
+    exports with a header; both are read with the same declared types.
+    """
     schema = SCHEMAS.get(name)
+    if fmt == "csv":
+        return read_csv(spark, table_path(data_dir, name, "csv"), schema)
+    reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             null_tokens: Iterable[str] = ("", "NA", "NaN", "null")) -> DataFrame:
+             null_tokens: Iterable[str] = ()) -> DataFrame:
     """Read a comma-separated file with a header.
 
-    With ``schema`` the types are declared; without it they are inferred.  The
-    usual missing-value tokens become NULL in string columns, as spreadsheet
-    and pandas readers treat them.
+    With ``schema`` the types are declared; without it they are inferred.  An
+    empty field is NULL.  ``null_tokens`` lists text that should also read as
+    NULL in string columns, e.g. ``("NA", "NaN", "null")`` for files written
+    by tools that spell missing values that way.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Overwrite a CSV folder with a header line; an empty frame still gets its header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a CSV folder with a header line; an empty frame still gets its header.
+
+    Text is written exactly: leading and trailing blanks are kept.
+    """
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
