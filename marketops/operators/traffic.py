@@ -80,34 +80,39 @@ def heatmap_top_keys(pairs: DataFrame, row: str = "src_ip", col: str = "port", k
     return frames[0].unionByName(frames[1])
 
 
-def heatmap_kept_pairs(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
-    """Pairs whose row key and column key are both among the top ``k`` of their axis."""
-    rows = top_keys_by_sum(pairs, row, k).select(row)
-    cols = top_keys_by_sum(pairs, col, k).select(col)
-    return (pairs.join(F.broadcast(rows), row, "left_semi")
-            .join(F.broadcast(cols), col, "left_semi"))
+def top_key_values(pairs: DataFrame, key: str, k: int = 15) -> list:
+    """The top ``k`` keys of one axis as a list (at most k values reach the driver)."""
+    return [r[0] for r in top_keys_by_sum(pairs, key, k).select(key).collect()]
+
 
+def heatmap_kept_pairs(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
+    """Pairs whose row key and column key are both among the top ``k`` of their axis.
 
-def heatmap_columns(kept: DataFrame, col: str = "port") -> list:
-    """The column keys of the heatmap, in ascending order (at most k values)."""
-    return [r[0] for r in kept.select(col).distinct().orderBy(col).collect()]
+    The two key lists hold at most k values each, so they are applied as
+    ``IN`` filters, which Spark pushes down to the scan below the pair count.
+    """
+    rows, cols = top_key_values(pairs, row, k), top_key_values(pairs, col, k)
+    return pairs.where(F.col(row).isin(rows) & F.col(col).isin(cols))
 
 
 def traffic_heatmap(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
-    """Heatmap cells in long form: every (row key, column key) with a kept pair, 0 when absent."""
+    """Heatmap cells in long form: every (row key, column key) with a kept pair, 0 when absent.
+
+    The kept pairs are at most k x k rows, so the column keys are gathered
+    with a window over all of them and each row key is expanded against them.
+    """
     kept = heatmap_kept_pairs(pairs, row, col, k)
-    columns = heatmap_columns(kept, col)
-    col_type = pairs.schema[col].dataType.simpleString()
-    grid = (kept.select(row).distinct()
-            .select(row, F.explode(F.array(*[F.lit(v).cast(col_type) for v in columns])
-                                   if columns else F.array().cast(f"array<{col_type}>")).alias(col)))
-    return (grid.join(kept, [row, col], "left")
-            .select(row, col, F.coalesce(F.col("nb"), F.lit(0)).cast("long").alias("nb")))
+    everything = Window.partitionBy()
+    grid = (kept.withColumn("_cols", F.array_sort(F.collect_set(col).over(everything)))
+            .groupBy(row).agg(F.first("_cols").alias("_cols"),
+                              F.map_from_entries(F.collect_list(F.struct(col, "nb"))).alias("_nb")))
+    return grid.select(row, F.explode("_cols").alias(col), "_nb").select(
+        row, col, F.coalesce(F.element_at("_nb", F.col(col)), F.lit(0)).cast("long").alias("nb"))
 
 
 def traffic_heatmap_matrix(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
     """The heatmap as a matrix: one row per row key, one column per column key, zero-filled."""
     kept = heatmap_kept_pairs(pairs, row, col, k)
-    columns = heatmap_columns(kept, col)
+    columns = sorted(r[0] for r in kept.select(col).distinct().collect())
     matrix = kept.groupBy(row).pivot(col, columns).agg(F.sum("nb"))
     return matrix.na.fill(0).orderBy(row)
