@@ -11,6 +11,7 @@ numpy node arrays (see :mod:`marketops.operators.forest_eval`).
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,16 @@ from marketops.operators.series import KEY, TIME, series_window, weekdays_after,
 from marketops.operators.forest_eval import forest_arrays, predict_forest
 from marketops.session import scratch_path
 
+try:
+    from pyspark import cloudpickle
+except ImportError:
+    cloudpickle = None
+
+if cloudpickle is not None:
+    # The per-batch forecast function and its helpers are shipped to the Python
+    # workers by value, so executors need only numpy and pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ["open", "high", "low", "close", "volume", "sma50", "sma200"]
 SCALED = [f"z_{c}" for c in FEATURES]
 LONG_WINDOW = 200
@@ -78,12 +89,38 @@ def assemble(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=SCALED, outputCol="features").transform(df)
 
 
+def _memory_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def histogram_budget_mb(spark) -> int:
+    """Split-statistics memory per tree-building task, sized from the executor heap and cores.
+
+    MLlib gives every concurrent task this much for its split histograms; a
+    quarter of the heap share of one core keeps the fit clear of the heap limit
+    (in local mode all tasks share the one JVM).
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
+        cores = max(1, sc.defaultParallelism)
+    else:
+        heap_mb = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
+        cores = max(1, int(spark.conf.get("spark.executor.cores", "1")))
+    return int(max(16, min(256, heap_mb * 0.25 / cores)))
+
+
 def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 8,
                max_bins: int = 128) -> RandomForestRegressionModel:
     """Random-forest regression of ``label`` on the scaled features; bootstrap, all features per split."""
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, seed=seed,
                                    bootstrap=True, featureSubsetStrategy="all", maxDepth=max_depth,
-                                   maxBins=max_bins, subsamplingRate=1.0)
+                                   maxBins=max_bins, subsamplingRate=1.0,
+                                   maxMemoryInMB=histogram_budget_mb(train.sparkSession))
     return forest.fit(assemble(train))
 
 

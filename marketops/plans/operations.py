@@ -202,9 +202,10 @@ class Lake:
             df = df.withColumn("day", F.to_date(F.col(day_of)))
             writer = df.write.partitionBy("day")
         elif bucket_by:
-            # Hash-partitioning on the bucket key first gives one file per bucket.
-            writer = (df.repartition(self.buckets, bucket_by).write
-                      .bucketBy(self.buckets, bucket_by).sortBy(bucket_by))
+            # Each task writes its own rows into the bucket files; no shuffle by the
+            # bucket key first, so a key holding a large share of rows is not sent
+            # to a single task.
+            writer = df.write.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
         else:
             writer = df.write
         full = self.name(table)

@@ -37,9 +37,14 @@ def network_ingest_stream(spark: SparkSession, source: str, out: str, max_files_
                                                                          "archive_bytes"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean.write(cleaning.keep_valid(batch, cleaning.network_keep()), batch_id)
-        ports.write(cleaning.reject_set(batch, rules["port"]), batch_id)
-        nbytes.write(cleaning.reject_set(batch, rules["bytes"]), batch_id)
+        # Three sinks read the same micro-batch: keep it for the three writes only.
+        batch = batch.persist()
+        try:
+            clean.write(cleaning.keep_valid(batch, cleaning.network_keep()), batch_id)
+            ports.write(cleaning.reject_set(batch, rules["port"]), batch_id)
+            nbytes.write(cleaning.reject_set(batch, rules["bytes"]), batch_id)
+        finally:
+            batch.unpersist()
 
     stream = read_stream(spark, source, NETWORK_LOGS, max_files_per_trigger)
     return run(start(stream, handle, f"{out}/_checkpoint"), until_done)
