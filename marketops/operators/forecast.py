@@ -10,7 +10,6 @@ numpy node arrays (see :mod:`marketops.operators.forest_eval`).
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -218,7 +217,3 @@ def naive_forecast_metrics(series: DataFrame) -> DataFrame:
     return (df.groupBy(KEY).agg(F.count(e).alias("n"), F.avg(F.abs(e)).alias("mae"),
                                 F.avg(e * e).alias("_mse"))
             .select(KEY, "n", "mae", F.sqrt("_mse").alias("rmse")))
-
-
-def ceil_fraction(n: int, fraction: float) -> int:
-    return int(math.ceil(n * fraction))
