@@ -453,3 +453,44 @@ FROM transactions WHERE amount >= 0 AND NOT isnan(amount)
 """
 
 INGEST_CLIENT_ACCOUNTS_SQL = "SELECT client_id, age AS user_age, country FROM client_accounts"
+
+_SPARK_TYPE = ("CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' "
+               "WHEN 'DATE' THEN 'date' ELSE lower(data_type) END")
+
+TABLE_PROFILE_SQL = f"""
+WITH cols AS (
+  SELECT table_name AS "table", column_name AS "column", ordinal_position::INTEGER AS position,
+         {_SPARK_TYPE} AS type
+  FROM information_schema.columns WHERE table_name IN {RAW_TABLES}),
+shape AS (SELECT "table", count(*)::INTEGER AS columns FROM cols GROUP BY "table"),
+nulls AS ({NULL_COUNTS_SQL}),
+dups AS ({DUPLICATE_ROWS_SQL})
+SELECT c."table", c."column", c.position, c.type, d.rows, s.columns, n.nulls, d.duplicates AS duplicate_rows
+FROM cols c JOIN shape s USING ("table") JOIN nulls n USING ("table", "column") JOIN dups d USING ("table")
+"""
+
+KPI_TABLES_SQL = f"""
+SELECT 'kpi_top_users' AS kpi_table, count(*) AS rows FROM ({TOP_USERS_SQL})
+UNION ALL SELECT 'kpi_trafic_heure', count(*) FROM ({HOURLY_TRAFFIC_SQL})
+UNION ALL SELECT 'kpi_top_ip', count(*) FROM ({TOP_SOURCE_IPS_SQL})
+UNION ALL SELECT 'kpi_top_ports', count(*) FROM ({TOP_PORTS_SQL})
+UNION ALL SELECT 'kpi_paiements', count(*) FROM ({PAYMENT_SUMMARY_SQL})
+"""
+
+DATALAKE_BUILD_SQL = f"""
+SELECT 'logs' AS object, 'table' AS kind, count(*) AS rows FROM app_logs
+UNION ALL SELECT 'network_log', 'table', count(*) FROM ({INGEST_NETWORK_LOGS_SQL})
+UNION ALL SELECT 'client', 'table', count(*) FROM client_accounts
+UNION ALL SELECT 'transactions', 'table', count(*) FROM ({INGEST_TRANSACTIONS_SQL})
+UNION ALL SELECT 'archive_ports', 'reject', count(*) FROM network_logs WHERE port < 0 OR port > 65535
+UNION ALL SELECT 'archive_bytes', 'reject', count(*) FROM network_logs WHERE bytes_sent < 0
+UNION ALL SELECT 'archive_montants', 'reject', count(*) FROM transactions WHERE amount < 0
+UNION ALL SELECT 'vue_top_users', 'view', count(*) FROM ({USER_ACTIVITY_COUNTS_SQL})
+UNION ALL SELECT 'vue_top_ip', 'view', count(*) FROM ({SOURCE_IP_COUNTS_SQL})
+UNION ALL SELECT 'vue_trafic_heure', 'view', count(*) FROM ({HOURLY_TRAFFIC_SQL})
+UNION ALL SELECT 'kpi_top_users', 'kpi', count(*) FROM ({TOP_USERS_SQL})
+UNION ALL SELECT 'kpi_trafic_heure', 'kpi', count(*) FROM ({HOURLY_TRAFFIC_SQL})
+UNION ALL SELECT 'kpi_top_ip', 'kpi', count(*) FROM ({TOP_SOURCE_IPS_SQL})
+UNION ALL SELECT 'kpi_top_ports', 'kpi', count(*) FROM ({TOP_PORTS_SQL})
+UNION ALL SELECT 'kpi_paiements', 'kpi', count(*) FROM ({PAYMENT_SUMMARY_SQL})
+"""

@@ -265,3 +265,18 @@ def test_kpi_display_text(spark):
                      format_kpi("d", "date").alias("c")).collect()
     assert tuple(rows[0]) == ("+12.35%", "12.35% (2019)", "2020-03-01")
     assert tuple(rows[1]) == (None, None, None)
+
+
+def test_results_ignore_row_order_and_partitioning(spark):
+    import os
+
+    from marketops.operators import indicators as ind
+    from tests.conftest import data_dir
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.01"), "bars.parquet"))
+    shuffled = raw.repartition(7).orderBy(F.rand(11))
+
+    def result(df):
+        s = ind.with_recursive_indicators(ser.with_moving_averages(ser.series_input(df), (50, 200)))
+        return sorted(tuple(r) for r in s.select("symbol", "ts", "sma50", "sma200", "rsi", "macd", "atr").collect())
+
+    assert result(raw) == result(shuffled)
