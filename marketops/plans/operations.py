@@ -236,8 +236,10 @@ def ingest_network_logs(spark: SparkSession, data_dir: str, lake: Lake | None =
     lake.save(cleaning.keep_valid(raw, cleaning.network_keep()), "network_log", bucket_by="log_id")
     lake.write_rejects(cleaning.reject_set(raw, rules["port"]), "archive_ports")
     lake.write_rejects(cleaning.reject_set(raw, rules["bytes"]), "archive_bytes")
-    counts = cleaning.reject_counts(raw, rules).first()
-    log.info("network rejects: port %d, bytes %d", counts["port"], counts["bytes"])
+    # The reject sets are a small share of the export; counting what was written
+    # avoids another scan of the raw lines.
+    log.info("network rejects: port %d, bytes %d", lake.read_rejects("archive_ports", raw).count(),
+             lake.read_rejects("archive_bytes", raw).count())
     return lake.table("network_log")
 
 
