@@ -35,3 +35,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if is_dir(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder recursively (callers pass only folders they created in the same run)."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

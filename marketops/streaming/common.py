@@ -53,9 +53,11 @@ class Versions:
     version never see a half-written result.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
         self.spark = spark
         self.root = root
+        self.keep = keep
+        self._written: list[int] = []
 
     def ids(self) -> list[int]:
         return sorted(int(d[2:]) for d in fs.child_dirs(self.spark, self.root) if d.startswith("v="))
@@ -64,7 +66,14 @@ class Versions:
         return f"{self.root}/v={batch_id}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``, then drop the older versions this run wrote beyond ``keep``."""
         df.write.mode("overwrite").parquet(self.path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        newest = sorted(self._written)
+        for old in newest[:-self.keep]:
+            fs.delete_dir(self.spark, self.path(old))
+            self._written.remove(old)
 
     def latest_before(self, batch_id: int, schema: StructType) -> DataFrame | None:
         earlier = [i for i in self.ids() if i < batch_id]

@@ -147,10 +147,11 @@ def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int
                        max_files_per_trigger: int | None = None, until_done: bool = True):
     """Moving averages and crossover signals kept exact while bars arrive, late ones included.
 
-    Each micro-batch is merged into a bar store keyed by (symbol, ts); the
-    signals of every symbol bucket the batch touched are then recomputed from
-    the store and replace that bucket of the signal table.  A late bar
-    therefore revises every later value it affects, and a repeated bar
+    Each micro-batch is merged into a bar store keyed by (symbol, ts).  Only
+    the symbols present in the batch are recomputed, from their stored series;
+    the other symbols of the touched buckets keep their stored signals, and
+    each touched bucket of the signal table is replaced by the union.  A late
+    bar therefore revises every later value of its symbol, and a repeated bar
     changes nothing.
     """
     store = BarStore(spark, f"{out}/bars", buckets)
@@ -160,11 +161,18 @@ def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int
         touched = store.merge(batch)
         if not touched:
             return
-        series = ser.series_input(store.read_parts(touched).drop("part"))
-        flags = ser.with_crossover(ser.with_moving_averages(series, (50, 200)))
-        out_df = flags.select("symbol", "ts", "sma50", "sma200", "signal",
-                              bucket_of(F.col("symbol"), buckets).alias("part"))
-        (out_df.repartition("part").write.partitionBy("part").mode("overwrite")
+        changed = batch.select("symbol").distinct()
+        bars = store.read_parts(touched).join(changed, "symbol", "left_semi").drop("part")
+        flags = ser.with_crossover(ser.with_moving_averages(ser.series_input(bars), (50, 200)))
+        fresh = flags.select("symbol", "ts", "sma50", "sma200", "signal",
+                             bucket_of(F.col("symbol"), buckets).alias("part"))
+        if fs.child_dirs(spark, signals_root):
+            stored = spark.read.schema(SIGNALS).parquet(signals_root).where(F.col("part").isin(touched))
+            fresh = stored.join(changed, "symbol", "left_anti").unionByName(fresh)
+            # The stored signals are read from the folders about to be replaced.
+            checkpoint_root(spark)
+            fresh = fresh.checkpoint(eager=True)
+        (fresh.repartition("part").write.partitionBy("part").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(signals_root))
 
     stream = read_stream(spark, source, BARS, max_files_per_trigger)
