@@ -280,8 +280,18 @@ def write_kpi_tables(lake: Lake, logs: DataFrame, network_log: DataFrame, paymen
     return list(KPI_TABLES)
 
 
-def _counts(spark: SparkSession, rows: list[tuple[str, str, DataFrame]], schema: str) -> DataFrame:
-    return spark.createDataFrame([(name, kind, df.count()) for name, kind, df in rows], schema)
+def object_counts(objects: list[tuple[str, ...]], frames: list[DataFrame], names: tuple[str, ...]) -> DataFrame:
+    """One row per stored object with its row count, as a single union of count aggregates.
+
+    The counts are evaluated lazily in one job, which scans the stored
+    objects side by side.
+    """
+    parts = [df.agg(F.count("*").alias("rows")).select(*[F.lit(v).alias(n) for n, v in zip(names, labels)], "rows")
+             for labels, df in zip(objects, frames)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def kpi_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -290,8 +300,7 @@ def kpi_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     write_kpi_tables(lake, clean_app_logs(spark, data_dir), clean_network(spark, data_dir),
                      cleaning.keep_valid(cleaning.clean_transactions(_raw(spark, data_dir, "transactions")),
                                          cleaning.transaction_keep()))
-    rows = [(t, lake.table(t).count()) for t in KPI_TABLES]
-    return spark.createDataFrame(rows, "kpi_table string, rows bigint")
+    return object_counts([(t,) for t in KPI_TABLES], [lake.table(t) for t in KPI_TABLES], ("kpi_table",))
 
 
 VIEWS = {
@@ -330,7 +339,8 @@ def datalake_build(spark: SparkSession, data_dir: str, lake: Lake | None = None)
                ("archive_montants", "reject", lake.read_rejects("archive_montants", transactions))]
     objects += [(v, "view", spark.table(lake.name(v))) for v in VIEWS]
     objects += [(t, "kpi", lake.table(t)) for t in KPI_TABLES]
-    return _counts(spark, objects, "object string, kind string, rows bigint")
+    return object_counts([(name, kind) for name, kind, _ in objects], [df for _, _, df in objects],
+                         ("object", "kind"))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
