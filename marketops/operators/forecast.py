@@ -161,7 +161,7 @@ def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tupl
     volume carried over), recompute the two averages from the last closes, and repeat.
 
     ``mode="rotate"`` instead shifts the seven feature values left by one and
-    puts the prediction last, the update of the original single-ticker script.
+    puts the prediction last (a feature-rotation update, kept for comparison).
 
     All steps of all symbols run in one ``mapInPandas`` pass: each task holds
     the broadcast node arrays of the forest and advances the state rows of its

@@ -487,7 +487,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return store.read()
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ result SQL statements (DuckDB)
 # Plain SQL statements of what the jobs above return, over the raw ``bars``
 # table, used by the tests as an independent second computation.
 

@@ -343,7 +343,7 @@ def datalake_build(spark: SparkSession, data_dir: str, lake: Lake | None = None)
                          ("object", "kind"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------ result SQL statements (DuckDB)
 # Plain SQL statements of what the jobs above return, over the raw exports,
 # used by the tests as an independent second computation.
 
