@@ -9,8 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketops.sources import fs
-from marketops.sources.readers import table_path
-from marketops.sources.schemas import SCHEMAS
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
@@ -22,13 +20,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(fs.stream_path(spark, path))
 
 
-def export_stream(spark: SparkSession, data_dir: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger)
-
-
 def run(query: StreamingQuery, until_done: bool = True) -> StreamingQuery:
-    """Process all input available now and stop, or leave the query running."""
+    """Process all input available now and stop, or return the running query."""
     if until_done:
         try:
             query.processAllAvailable()
@@ -39,6 +32,8 @@ def run(query: StreamingQuery, until_done: bool = True) -> StreamingQuery:
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
           output_mode: str = "append", available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Start ``handler`` on every micro-batch; ``available_now`` drains the input present at start,
+    otherwise the query keeps polling the source every ten seconds."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

@@ -1,8 +1,9 @@
 """Streaming versions of the ingest, traffic, payment, top-address and bar-signal jobs.
 
-Each ``*_stream`` function starts (and by default drains) a streaming query
-from a source folder into an output root; each result reader returns what the
-query has committed so far.  The ``(spark, data_dir)`` functions at the end
+Each ``*_stream`` function starts a streaming query from a source folder into
+an output root.  By default it drains the input present and stops; with
+``until_done=False, available_now=False`` it keeps running on new files.  Each
+result reader returns what the query has committed so far.  The ``(spark, data_dir)`` functions at the end
 stream one table file of a data folder into a fresh output root of the
 session's checkpoint folder and return the final result.
 """
@@ -30,7 +31,7 @@ MONEY = "decimal(24,8)"
 # ------------------------------------------------------------ network ingest
 
 def network_ingest_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
-                          until_done: bool = True):
+        until_done: bool = True, available_now: bool = True):
     """Append valid network rows to ``out/network_log`` and rejects to ``out/archive_ports|bytes``."""
     rules = cleaning.network_rules()
     clean, ports, nbytes = (BatchFolders(spark, f"{out}/{n}") for n in ("network_log", "archive_ports",
@@ -47,7 +48,7 @@ def network_ingest_stream(spark: SparkSession, source: str, out: str, max_files_
             batch.unpersist()
 
     stream = read_stream(spark, source, NETWORK_LOGS, max_files_per_trigger)
-    return run(start(stream, handle, f"{out}/_checkpoint"), until_done)
+    return run(start(stream, handle, f"{out}/_checkpoint", available_now=available_now), until_done)
 
 
 def network_ingest_result(spark: SparkSession, out: str, table: str = "network_log") -> DataFrame:
@@ -60,7 +61,7 @@ HOURLY = StructType([StructField("heure", StringType()), StructField("nb_connexi
 
 
 def hourly_traffic_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
-                          until_done: bool = True):
+        until_done: bool = True, available_now: bool = True):
     """Running log rows per calendar hour; late rows count in their own hour.
 
     No watermark is set, so no hour is ever finalized early: the state holds
@@ -69,7 +70,8 @@ def hourly_traffic_stream(spark: SparkSession, source: str, out: str, max_files_
     logs = cleaning.clean_app_logs(read_stream(spark, source, APP_LOGS, max_files_per_trigger))
     counts = logs.groupBy(hour_bucket("timestamp").alias("heure")).agg(F.count("*").alias("nb_connexions"))
     versions = Versions(spark, f"{out}/result")
-    return run(start(counts, lambda df, i: versions.write(df, i), f"{out}/_checkpoint", "complete"), until_done)
+    return run(start(counts, lambda df, i: versions.write(df, i), f"{out}/_checkpoint", "complete",
+                     available_now=available_now), until_done)
 
 
 def hourly_traffic_result(spark: SparkSession, out: str) -> DataFrame:
@@ -83,7 +85,7 @@ PAYMENTS = StructType([StructField("payment_mode", StringType()), StructField("n
 
 
 def payment_summary_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
-                           until_done: bool = True):
+        until_done: bool = True, available_now: bool = True):
     """Running count and exact total per payment mode over non-negative payments."""
     tx = read_stream(spark, source, TRANSACTIONS, max_files_per_trigger).where(cleaning.transaction_keep())
     sums = tx.groupBy(F.col("pmntMode").alias("payment_mode")).agg(
@@ -94,7 +96,7 @@ def payment_summary_stream(spark: SparkSession, source: str, out: str, max_files
         versions.write(batch.select("payment_mode", "nb", F.round("_total", 2).cast("double").alias("total")),
                        batch_id)
 
-    return run(start(sums, handle, f"{out}/_checkpoint", "complete"), until_done)
+    return run(start(sums, handle, f"{out}/_checkpoint", "complete", available_now=available_now), until_done)
 
 
 def payment_summary_result(spark: SparkSession, out: str) -> DataFrame:
@@ -107,7 +109,8 @@ TOP_IPS = StructType([StructField("src_ip", StringType()), StructField("nb", Lon
 
 
 def top_source_ips_stream(spark: SparkSession, source: str, out: str, k: int = 10,
-                          max_files_per_trigger: int | None = None, until_done: bool = True):
+                          max_files_per_trigger: int | None = None,
+        until_done: bool = True, available_now: bool = True):
     """The ``k`` busiest source addresses of valid traffic, kept current per micro-batch.
 
     The query runs in update mode, so a batch sees only the addresses whose
@@ -129,7 +132,7 @@ def top_source_ips_stream(spark: SparkSession, source: str, out: str, k: int = 1
         top = candidates.orderBy(F.col("nb").desc(), F.col("src_ip").asc()).limit(k)
         versions.write(top, batch_id)
 
-    return run(start(counts, handle, f"{out}/_checkpoint", "update"), until_done)
+    return run(start(counts, handle, f"{out}/_checkpoint", "update", available_now=available_now), until_done)
 
 
 def top_source_ips_result(spark: SparkSession, out: str) -> DataFrame:
@@ -144,7 +147,8 @@ SIGNALS = StructType([StructField("symbol", StringType()), StructField("ts", Dat
 
 
 def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int = 16,
-                       max_files_per_trigger: int | None = None, until_done: bool = True):
+                       max_files_per_trigger: int | None = None,
+        until_done: bool = True, available_now: bool = True):
     """Moving averages and crossover signals kept exact while bars arrive, late ones included.
 
     Each micro-batch is merged into a bar store keyed by (symbol, ts).  Only
@@ -176,7 +180,7 @@ def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int
          .option("partitionOverwriteMode", "dynamic").parquet(signals_root))
 
     stream = read_stream(spark, source, BARS, max_files_per_trigger)
-    return run(start(stream, handle, f"{out}/_checkpoint"), until_done)
+    return run(start(stream, handle, f"{out}/_checkpoint", available_now=available_now), until_done)
 
 
 def bar_signals_result(spark: SparkSession, out: str) -> DataFrame:

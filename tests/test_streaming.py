@@ -83,3 +83,22 @@ def test_bar_store_merge_is_idempotent(spark):
     assert same(first, bars.dropDuplicates(["symbol", "ts"]))
     store.merge(late)
     assert same(store.read(), bars.dropDuplicates(["symbol", "ts"]))
+
+
+def test_running_query_picks_up_files_as_they_land(spark):
+    import pyarrow.parquet as pq
+    table = pq.read_table(os.path.join(data_dir(SCALE), "app_logs.parquet"))
+    half = table.num_rows // 2
+    landing = tempfile.mkdtemp(prefix="landing-live-")
+    out = tempfile.mkdtemp(prefix="stream-live-")
+    pq.write_table(table.slice(0, half), os.path.join(landing, "part-000.parquet"))
+    query = jobs.hourly_traffic_stream(spark, landing, out, until_done=False, available_now=False)
+    try:
+        query.processAllAvailable()
+        first = sum(r["nb_connexions"] for r in jobs.hourly_traffic_result(spark, out).collect())
+        assert first == half
+        pq.write_table(table.slice(half), os.path.join(landing, "part-001.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert same(jobs.hourly_traffic_result(spark, out), operations.hourly_traffic(spark, data_dir(SCALE)))
