@@ -107,7 +107,7 @@ def traffic_heatmap(pairs: DataFrame, row: str = "src_ip", col: str = "port", k:
             .groupBy(row).agg(F.first("_cols").alias("_cols"),
                               F.map_from_entries(F.collect_list(F.struct(col, "nb"))).alias("_nb")))
     return grid.select(row, F.explode("_cols").alias(col), "_nb").select(
-        row, col, F.coalesce(F.element_at("_nb", F.col(col)), F.lit(0)).cast("long").alias("nb"))
+        row, col, F.coalesce(F.try_element_at("_nb", F.col(col)), F.lit(0)).cast("long").alias("nb"))
 
 
 def traffic_heatmap_matrix(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
