@@ -763,3 +763,199 @@ c AS (SELECT symbol, CAST(unnest(generate_series(first_ts, last_ts, INTERVAL 1 D
 SELECT symbol, ts, dayname(ts) AS weekday FROM c
 WHERE isodow(ts) <= 5 AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = c.symbol AND b.ts = c.ts)
 """
+
+# Recursive indicators as recursive CTEs: the running value of each symbol is
+# carried from one row number to the next.
+
+_NUMBERED = ("b AS (SELECT DISTINCT symbol, ts, high, low, close FROM bars), "
+             "n AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM b)")
+
+# EMA over non-NULL closes (alpha 0.1, at least 1 value), NULL on NULL closes.
+EMA_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT symbol, ts, close FROM bars),
+v AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k
+      FROM b WHERE close IS NOT NULL),
+e(symbol, k, y) AS (
+  SELECT symbol, k, close FROM v WHERE k = 1
+  UNION ALL
+  SELECT v.symbol, v.k, 0.9 * e.y + 0.1 * v.close FROM e JOIN v ON v.symbol = e.symbol AND v.k = e.k + 1)
+SELECT b.symbol, b.ts, e.y AS ema
+FROM b LEFT JOIN v ON v.symbol = b.symbol AND v.ts = b.ts LEFT JOIN e ON e.symbol = v.symbol AND e.k = v.k
+"""
+
+RSI_SQL = f"""
+WITH RECURSIVE {_NUMBERED},
+g AS (SELECT *, close - lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS change FROM n),
+x AS (SELECT symbol, ts, close, rn, coalesce(greatest(change, 0), 0) AS gain,
+             coalesce(greatest(-change, 0), 0) AS loss FROM g),
+s(symbol, rn, ag, al) AS (
+  SELECT symbol, rn, gain, loss FROM x WHERE rn = 1
+  UNION ALL
+  SELECT x.symbol, x.rn, (13 * s.ag + x.gain) / 14, (13 * s.al + x.loss) / 14
+  FROM s JOIN x ON x.symbol = s.symbol AND x.rn = s.rn + 1)
+SELECT x.symbol, x.ts, x.close,
+       CASE WHEN x.rn < 14 THEN NULL WHEN s.al = 0 THEN 100.0 ELSE 100 - 100 / (1 + s.ag / s.al) END AS rsi
+FROM x JOIN s ON s.symbol = x.symbol AND s.rn = x.rn
+"""
+
+RSI_EXTREMES_SQL = f"""
+WITH r AS ({RSI_SQL})
+SELECT symbol, ts, close, rsi, CASE WHEN rsi < 30 THEN 'oversold' ELSE 'overbought' END AS zone
+FROM r WHERE rsi < 30 OR rsi > 70
+"""
+
+ATR_SQL = f"""
+WITH RECURSIVE {_NUMBERED},
+p AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM n),
+t AS (SELECT symbol, ts, rn,
+             CASE WHEN high IS NULL AND low IS NULL AND prev IS NULL THEN NULL
+                  ELSE greatest(coalesce(high - low, -1e308), coalesce(abs(high - prev), -1e308),
+                                coalesce(abs(low - prev), -1e308)) END AS tr0 FROM p),
+tt AS (SELECT symbol, ts, CASE WHEN tr0 = -1e308 THEN NULL ELSE tr0 END AS tr FROM t),
+v AS (SELECT symbol, ts, tr, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k FROM tt WHERE tr IS NOT NULL),
+seed AS (SELECT symbol, avg(tr) AS a FROM v WHERE k <= 14 GROUP BY symbol HAVING count(*) = 14),
+a(symbol, k, atr) AS (
+  SELECT symbol, 14, a FROM seed
+  UNION ALL
+  SELECT v.symbol, v.k, (13 * a.atr + v.tr) / 14 FROM a JOIN v ON v.symbol = a.symbol AND v.k = a.k + 1)
+SELECT tt.symbol, tt.ts, tt.tr, a.atr
+FROM tt LEFT JOIN v ON v.symbol = tt.symbol AND v.ts = tt.ts LEFT JOIN a ON a.symbol = v.symbol AND a.k = v.k
+"""
+
+MACD_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT symbol, ts, close FROM bars),
+v AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k
+      FROM b WHERE close IS NOT NULL),
+e(symbol, k, f, s) AS (
+  SELECT symbol, k, close, close FROM v WHERE k = 1
+  UNION ALL
+  SELECT v.symbol, v.k, (1 - 2 / 13) * e.f + (2 / 13) * v.close, (1 - 2 / 27) * e.s + (2 / 27) * v.close
+  FROM e JOIN v ON v.symbol = e.symbol AND v.k = e.k + 1),
+m AS (SELECT symbol, k, f - s AS macd FROM e WHERE k >= 26),
+g(symbol, k, sig) AS (
+  SELECT symbol, k, macd FROM m WHERE k = 26
+  UNION ALL
+  SELECT m.symbol, m.k, (1 - 2 / 10) * g.sig + (2 / 10) * m.macd FROM g JOIN m ON m.symbol = g.symbol AND m.k = g.k + 1)
+SELECT b.symbol, b.ts, m.macd, CASE WHEN g.k >= 34 THEN g.sig END AS macd_signal,
+       m.macd - CASE WHEN g.k >= 34 THEN g.sig END AS macd_hist
+FROM b LEFT JOIN v ON v.symbol = b.symbol AND v.ts = b.ts
+LEFT JOIN m ON m.symbol = v.symbol AND m.k = v.k LEFT JOIN g ON g.symbol = v.symbol AND g.k = v.k
+"""
+
+SIGNAL_STRENGTH_SQL = f"""
+WITH s AS ({MOVING_AVERAGES_SQL}), bb AS ({BOLLINGER_BANDS_SQL}), r AS ({RSI_SQL}), m AS ({MACD_SQL}),
+j AS (SELECT s.symbol, s.ts, s.close, s.sma50, s.sma200, bb.lower, bb.upper, r.rsi, m.macd, m.macd_signal
+      FROM s JOIN bb USING (symbol, ts) JOIN r USING (symbol, ts) JOIN m USING (symbol, ts)),
+v AS (SELECT symbol, ts,
+        (coalesce(round(sma50 - sma200, 9) > 0, false)::INTEGER + coalesce(round(rsi - 30, 9) < 0, false)::INTEGER
+         + coalesce(round(macd - macd_signal, 9) > 0, false)::INTEGER
+         + coalesce(round(close - lower, 9) < 0, false)::INTEGER) AS buy_votes,
+        (coalesce(round(sma50 - sma200, 9) < 0, false)::INTEGER + coalesce(round(rsi - 70, 9) > 0, false)::INTEGER
+         + coalesce(round(macd - macd_signal, 9) < 0, false)::INTEGER
+         + coalesce(round(close - upper, 9) > 0, false)::INTEGER) AS sell_votes,
+        close, rsi, macd, macd_signal, sma50, sma200
+      FROM j)
+SELECT symbol, ts, buy_votes, sell_votes, buy_votes - sell_votes AS strength FROM v
+"""
+
+
+def _recommendation(expr: str) -> str:
+    return (f"CASE WHEN {expr} >= 3 THEN 'strong_buy' WHEN {expr} >= 1 THEN 'moderate_buy' "
+            f"WHEN {expr} <= -3 THEN 'strong_sell' WHEN {expr} <= -1 THEN 'moderate_sell' ELSE 'wait' END")
+
+
+SIGNAL_RECOMMENDATION_SQL = f"""
+WITH v AS ({SIGNAL_STRENGTH_SQL}),
+l AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS back FROM v)
+SELECT symbol, ts, strength, {_recommendation('strength')} AS recommendation FROM l WHERE back = 1
+"""
+
+INDICATOR_SUMMARY_SQL = f"""
+WITH s AS ({MOVING_AVERAGES_SQL}), r AS ({RSI_SQL}), m AS ({MACD_SQL}), a AS ({ATR_SQL}),
+v AS ({SIGNAL_STRENGTH_SQL}), sh AS ({SHARPE_DAILY_SQL}),
+j AS (SELECT s.symbol, s.ts, s.close, r.rsi, m.macd, m.macd_signal, s.sma50, s.sma200, a.atr, v.strength,
+             row_number() OVER (PARTITION BY s.symbol ORDER BY s.ts DESC) AS back
+      FROM s JOIN r USING (symbol, ts) JOIN m USING (symbol, ts) JOIN a USING (symbol, ts) JOIN v USING (symbol, ts))
+SELECT j.symbol, j.ts, j.close, j.rsi, j.macd, j.macd_signal, j.sma50, j.sma200, j.atr, sh.sharpe_daily,
+       {_recommendation('j.strength')} AS recommendation
+FROM j JOIN sh USING (symbol) WHERE j.back = 1
+"""
+
+_FIGURES = f"""
+g AS ({GROWTH_KPIS_SQL}), vol AS ({VOLATILITY_SQL}), t AS ({TREND_REGIME_SQL}), p AS ({POSITION_VS_SMA_SQL}),
+sa AS ({SHARPE_ANNUAL_SQL}), md AS ({MAX_DRAWDOWN_SQL}), ar AS ({ANNUAL_RETURN_SUMMARY_SQL}),
+c AS (SELECT g.symbol, g.total_return_pct, g.cagr_pct, vol.annual_volatility_pct, t.trend, t.signal,
+             p.position_vs_sma50_pct, p.position_vs_sma200_pct, sa.sharpe_annual, md.max_drawdown_pct,
+             md.max_drawdown_date, ar.mean_annual_return_pct, ar.best_year, ar.best_return_pct, ar.worst_year,
+             ar.worst_return_pct,
+             CASE WHEN vol.annual_volatility_pct <> 0 THEN g.cagr_pct / vol.annual_volatility_pct END
+               AS return_risk_ratio,
+             least(10, g.cagr_pct / 2) AS performance, greatest(0, 10 - vol.annual_volatility_pct / 3) AS risk,
+             CASE WHEN t.signal = 'buy' THEN 8.0 ELSE 3.0 END AS technical
+      FROM g JOIN vol USING (symbol) JOIN t USING (symbol) JOIN p USING (symbol) JOIN sa USING (symbol)
+      JOIN md USING (symbol) JOIN ar USING (symbol)),
+f AS (SELECT *, 0.4 * performance + 0.3 * risk + 0.3 * technical AS score FROM c)
+"""
+
+COMPOSITE_SCORE_SQL = f"WITH {_FIGURES} SELECT symbol, performance, risk, technical, score FROM f"
+
+PERFORMANCE_REPORT_SQL = f"""
+WITH {_FIGURES},
+q AS (SELECT symbol,
+        sum((open IS NULL)::INTEGER + (high IS NULL)::INTEGER + (low IS NULL)::INTEGER + (close IS NULL)::INTEGER
+            + (volume IS NULL)::INTEGER) AS null_values,
+        count(*) FILTER (WHERE coalesce(high < low, false) OR coalesce(close > high, false)
+                         OR coalesce(close < low, false)) AS ohlc_violations
+      FROM (SELECT DISTINCT * FROM bars) GROUP BY symbol),
+rp AS (SELECT symbol, count(*) - count(DISTINCT ts) AS repeated_bars FROM bars GROUP BY symbol)
+SELECT f.symbol, total_return_pct, cagr_pct, mean_annual_return_pct, best_year, best_return_pct, worst_year,
+       worst_return_pct, annual_volatility_pct, max_drawdown_pct, max_drawdown_date, sharpe_annual AS sharpe,
+       return_risk_ratio, position_vs_sma50_pct, position_vs_sma200_pct, trend, signal AS technical_signal, score,
+       CASE WHEN score >= 7 THEN 'strong_buy' WHEN score >= 5 THEN 'moderate_buy' ELSE 'wait' END AS recommendation,
+       CASE WHEN score >= 7 THEN 'high' WHEN score >= 5 THEN 'moderate' ELSE 'low' END AS confidence,
+       null_values, repeated_bars, ohlc_violations
+FROM f JOIN q USING (symbol) JOIN rp USING (symbol)
+"""
+
+KPI_SCORECARD_SQL = f"""
+WITH {_FIGURES}
+SELECT symbol, 1 AS position, 'total_return' AS kpi, total_return_pct AS value, NULL::INTEGER AS year,
+       NULL::VARCHAR AS detail, CASE WHEN total_return_pct > 500 THEN 'excellent' ELSE 'good' END AS rating FROM f
+UNION ALL SELECT symbol, 2, 'cagr', cagr_pct, NULL, NULL,
+       CASE WHEN cagr_pct > 15 THEN 'excellent' ELSE 'good' END FROM f
+UNION ALL SELECT symbol, 3, 'mean_annual_return', mean_annual_return_pct, NULL, NULL,
+       CASE WHEN mean_annual_return_pct > 10 THEN 'positive' ELSE 'moderate' END FROM f
+UNION ALL SELECT symbol, 4, 'best_year', best_return_pct, best_year, NULL,
+       CASE WHEN best_return_pct IS NOT NULL THEN 'very_strong' ELSE 'n/a' END FROM f
+UNION ALL SELECT symbol, 5, 'worst_year', worst_return_pct, worst_year, NULL,
+       CASE WHEN worst_return_pct < -20 THEN 'warning' ELSE 'acceptable' END FROM f
+UNION ALL SELECT symbol, 6, 'annual_volatility', annual_volatility_pct, NULL, NULL,
+       CASE WHEN annual_volatility_pct < 30 THEN 'moderate' ELSE 'high' END FROM f
+UNION ALL SELECT symbol, 7, 'max_drawdown', max_drawdown_pct, NULL, NULL,
+       CASE WHEN max_drawdown_pct < -30 THEN 'large' ELSE 'acceptable' END FROM f
+UNION ALL SELECT symbol, 8, 'sharpe', sharpe_annual, NULL, NULL,
+       CASE WHEN sharpe_annual > 0.5 THEN 'good' ELSE 'weak' END FROM f
+UNION ALL SELECT symbol, 9, 'return_risk', return_risk_ratio, NULL, NULL,
+       CASE WHEN return_risk_ratio > 0.5 THEN 'excellent' ELSE 'moderate' END FROM f
+UNION ALL SELECT symbol, 10, 'position_vs_sma50', position_vs_sma50_pct, NULL, NULL,
+       CASE WHEN position_vs_sma50_pct > 0 THEN 'above' ELSE 'below' END FROM f
+UNION ALL SELECT symbol, 11, 'position_vs_sma200', position_vs_sma200_pct, NULL, NULL,
+       CASE WHEN position_vs_sma200_pct > 0 THEN 'above' ELSE 'below' END FROM f
+UNION ALL SELECT symbol, 12, 'trend', NULL, NULL, trend,
+       CASE WHEN trend IN ('strong_up', 'moderate_up') THEN 'green' ELSE 'red' END FROM f
+UNION ALL SELECT symbol, 13, 'technical_signal', NULL, NULL, signal,
+       CASE WHEN signal = 'buy' THEN 'positive' ELSE 'negative' END FROM f
+"""
+
+SERIES_FEATURES_SQL = f"""
+WITH d AS ({DAILY_RETURNS_SQL}), l AS ({LOG_RETURNS_SQL}), c AS ({CUMULATIVE_RETURNS_SQL}),
+v AS ({ROLLING_VOLATILITY_SQL}), s AS ({MOVING_AVERAGES_SQL}), dd AS ({DRAWDOWN_SQL}),
+b AS (SELECT DISTINCT symbol, ts, high, low, close FROM bars)
+SELECT b.symbol, b.ts, b.close, d.daily_return_pct, l.log_return, c.cumulative_return_pct,
+       year(b.ts)::INTEGER AS year, month(b.ts)::INTEGER AS month, quarter(b.ts)::INTEGER AS quarter,
+       v.volatility_30_pct, v.volatility_90_pct,
+       CASE WHEN b.close <> 0 THEN (b.high - b.low) / b.close * 100 END AS daily_range_pct,
+       s.sma20, s.sma50, s.sma200, dd.drawdown_pct
+FROM b JOIN d USING (symbol, ts) JOIN l USING (symbol, ts) JOIN c USING (symbol, ts) JOIN v USING (symbol, ts)
+JOIN s USING (symbol, ts) JOIN dd USING (symbol, ts)
+"""
