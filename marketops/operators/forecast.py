@@ -156,7 +156,8 @@ def _mean_of_last(arr: Column, n: int) -> Column:
 
 
 def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tuple[float, float]],
-                       series: DataFrame, steps: int = 30, mode: str = "rebuild") -> DataFrame:
+                       series: DataFrame, steps: int = 30, mode: str = "rebuild",
+                       arrays: dict | None = None) -> DataFrame:
     """Predict the next close, append it as a bar (open = high = low = close = prediction,
     volume carried over), recompute the two averages from the last closes, and repeat.
 
@@ -171,7 +172,8 @@ def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tupl
     if mode not in ("rebuild", "rotate"):
         raise ValueError("mode must be 'rebuild' or 'rotate'")
     spark = series.sparkSession
-    arrays = forest_arrays(spark, model, scratch_path(spark, "forest-nodes"))
+    if arrays is None:
+        arrays = forest_arrays(spark, model, scratch_path(spark, "forest-nodes"))
     shared = spark.sparkContext.broadcast(arrays)
     means = np.array([stats[c][0] for c in FEATURES], dtype="float64")
     sds = np.array([stats[c][1] or 0.0 for c in FEATURES], dtype="float64")
