@@ -196,16 +196,17 @@ class Lake:
 
     def save(self, df: DataFrame, table: str, bucket_by: str | None = None,
              day_of: str | None = None) -> str:
-        """Overwrite ``table``: bucketed and sorted by ``bucket_by``, or partitioned by the day of ``day_of``."""
-        writer = None
+        """Overwrite ``table``: bucketed and sorted by ``bucket_by``, or partitioned by the day of ``day_of``.
+
+        The rows are rebalanced on the layout key first (``REBALANCE`` hint):
+        AQE splits a partition made large by a hot key and merges small ones,
+        so each day or bucket gets few files and no task gets a hot key whole.
+        """
         if day_of:
             df = df.withColumn("day", F.to_date(F.col(day_of)))
-            writer = df.write.partitionBy("day")
+            writer = df.hint("rebalance", "day").write.partitionBy("day")
         elif bucket_by:
-            # Each task writes its own rows into the bucket files; no shuffle by the
-            # bucket key first, so a key holding a large share of rows is not sent
-            # to a single task.
-            writer = df.write.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
+            writer = df.hint("rebalance", bucket_by).write.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
         else:
             writer = df.write
         full = self.name(table)
