@@ -66,7 +66,7 @@ class BarStore:
             merged = kept.unionByName(incoming).checkpoint(eager=True)
         else:
             merged = incoming
-        (merged.repartition("part").write.partitionBy("part").mode("overwrite")
+        (merged.hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.root))
         return touched
 

@@ -176,7 +176,7 @@ def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int
             # The stored signals are read from the folders about to be replaced.
             checkpoint_root(spark)
             fresh = fresh.checkpoint(eager=True)
-        (fresh.repartition("part").write.partitionBy("part").mode("overwrite")
+        (fresh.hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(signals_root))
 
     stream = read_stream(spark, source, BARS, max_files_per_trigger)
