@@ -70,14 +70,21 @@ def standardize(df: DataFrame, stats: dict[str, tuple[float, float]], cols=FEATU
     return df.withColumns({f"z_{c}": scaled(c, stats) for c in cols})
 
 
-def split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``is_test``: per symbol, ceil(fraction x rows) pseudo-random rows go to the test set.
+def split(rows: DataFrame, test_fraction: float = 0.2, seed: int = 42, by: str = "random") -> DataFrame:
+    """Add ``is_test``: per symbol, ceil(fraction x rows) rows go to the test set.
 
-    The order is a hash of (symbol, ts, seed), so the split depends only on the
-    data and the seed, not on partitioning or row order.
+    ``by="random"`` picks them pseudo-randomly: the order is a hash of
+    (symbol, ts, seed), so the split depends only on the data and the seed,
+    not on partitioning or row order.  ``by="time"`` takes each symbol's
+    latest rows, so no test row precedes a training row.
     """
-    order = F.xxhash64(F.col(KEY), F.col(TIME), F.lit(seed))
-    w = Window.partitionBy(KEY).orderBy(order, F.col(TIME))
+    if by == "random":
+        order = [F.xxhash64(F.col(KEY), F.col(TIME), F.lit(seed)), F.col(TIME)]
+    elif by == "time":
+        order = [F.col(TIME).desc()]
+    else:
+        raise ValueError("by must be 'random' or 'time'")
+    w = Window.partitionBy(KEY).orderBy(*order)
     n = F.count("*").over(Window.partitionBy(KEY))
     return (rows.withColumn("_rn", F.row_number().over(w)).withColumn("_n", n)
             .withColumn("is_test", F.col("_rn") <= F.ceil(F.col("_n") * F.lit(test_fraction)))

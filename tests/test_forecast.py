@@ -66,3 +66,13 @@ def test_broadcast_forest_predicts_like_mllib(spark, scratch_dir):
     arrays = forest_arrays(spark, fit.model, os.path.join(scratch_dir, "nodes"))
     mine = predict_forest(arrays, scored[fc.SCALED].to_numpy())
     assert abs(mine - scored["prediction"].to_numpy()).max() < 1e-9
+
+
+def test_time_split_holds_out_the_latest_rows(spark):
+    rows = fc.split(models.training_set(spark, data_dir(SCALE)), by="time")
+    per = rows.groupBy("symbol").agg(F.max(F.when(~F.col("is_test"), F.col("ts"))).alias("last_train"),
+                                     F.min(F.when(F.col("is_test"), F.col("ts"))).alias("first_test"),
+                                     F.count("*").alias("n"), F.count_if("is_test").alias("t")).collect()
+    for r in per:
+        assert r["last_train"] < r["first_test"]
+        assert r["t"] == math.ceil(0.2 * r["n"])
