@@ -11,11 +11,11 @@ two linked sets share a shingle within their first ``n - ceil(0.75 n) + 1``.
 3. Candidate groups expand to their distinct member sets, and the sets are
    intersected exactly.
 
-The result is connected components, so not every pair has to be formed.  Each
-list of groups that share a shingle is first joined to its smallest member
-only.  Only pairs still in different components after that are compared one
-by one, which makes the components exact while a large family of near copies
-costs as many comparisons as it has members.
+The result is connected components, so not every pair has to be formed.  The
+members of each list (groups that share a shingle) are first compared with a
+few of them only.  The pairs still in different components after that are all
+compared, which makes the components exact, while a large family of near
+copies costs a few comparisons for each of its members.
 
 Defined results for odd rows: null or blank texts have no shingles and link
 with nothing; a text of fewer than five words has its whole word sequence as
@@ -38,6 +38,8 @@ from marketops.session import checkpoint_root
 WORDS_PER_SHINGLE = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
+#: Members of each list that all others are compared with first.
+LEADERS = 4
 #: Shingles are ranked by the count of the hash bucket that they fall in.
 RANK_BITS = 16
 #: Bits of the filter that tells which documents have a candidate partner.
@@ -138,12 +140,10 @@ def _may_link(n_a, n_b, pos_a, pos_b):
 
 
 def shared_postings(groups: DataFrame) -> DataFrame:
-    """(token, g, n, pos) of the prefix shingles that two or more groups have, with the list's smallest group."""
+    """(token, g, n, pos) of the prefix shingles that two or more groups have."""
     postings = groups.select("g", "n", F.posexplode("prefix").alias("pos", "token"))
-    of_token = (Window.partitionBy("token").orderBy("n", "g")
-                .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (postings.withColumn("lead", F.first(F.struct("g", "n", "pos")).over(of_token))
-            .withColumn("members", F.count("*").over(of_token)).where("members > 1").drop("members"))
+    return (postings.withColumn("members", F.count("*").over(Window.partitionBy("token")))
+            .where("members > 1").drop("members"))
 
 
 def candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -172,65 +172,71 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets link."""
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets link; the sets are made anew for the documents in ``pairs`` only."""
+    pairs = pairs.distinct().checkpoint()
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = candidate_sets(docs, ids)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
-            .where(f"100 * common >= {SIMILARITY} * (total - common)").select("a", "b"))
+            .where(f"100 * common >= {SIMILARITY} * (total - common)").select("a", "b").checkpoint())
+
+
+def open_lists(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``lists`` with their component so far, without the lists that one component covers."""
+    placed = (lists.join(known.withColumnRenamed("node", "c"), "c", "left")
+              .withColumn("component", F.coalesce("component", "c")))
+    mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("token"))
+    return placed.join(mixed, "token", "left_semi")
+
+
+def pairs_between(some: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a row in ``some`` and one in ``lists`` that share a list, lie in different components and may link."""
+    one, other = (rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("c", "n", "pos", "component")])
+                  for rows, side in ((some, "x"), (lists, "y")))
+    return (one.join(other, "token").where("component_x <> component_y")
+            .where(_may_link(F.col("n_x"), F.col("n_y"), F.col("pos_x"), F.col("pos_y")))
+            .select(F.least("c_x", "c_y").alias("a"), F.greatest("c_x", "c_y").alias("b")))
+
+
+def leaders(lists: DataFrame) -> DataFrame:
+    """A few members of every list, the first by a hash that all lists share."""
+    order = Window.partitionBy("token").orderBy(F.xxhash64("c"))
+    return lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).drop("place")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row of ``docs``."""
     checkpoint_root(docs.sparkSession)
-    documents = document_prefixes(docs, shingle_ranks(docs)).checkpoint()
-    filled = documents.where("n_shingles > 0")
-    # Equal sets are one class, named by its smallest document; classes with equal prefix and size are one group.
-    classes = (filled.groupBy("set_key").agg(F.min("doc_id").alias("c"), F.first("prefix_key").alias("prefix_key"),
-                                             F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
-    members = classes.withColumn("g", F.min("c").over(Window.partitionBy("prefix_key"))).checkpoint()
-    postings = shared_postings(members.where("c = g")).checkpoint()
-    of_group = members.select("g", "c")
-    inside = members.where("c <> g").select(F.col("g").alias("a"), F.col("c").alias("b"))
-
-    wanted = postings.select(F.col("g")).distinct().join(of_group, "g").select("c").union(
-        inside.select("a")).union(inside.select("b")).distinct().select(F.col("c").alias("doc_id"))
-    sets = candidate_sets(docs, wanted).dropDuplicates(["doc_id"]).checkpoint()
-
-    to_smallest = (postings.where("g <> lead.g")
-                   .where(_may_link(F.col("n"), F.col("lead.n"), F.col("pos"), F.col("lead.pos")))
-                   .select(F.col("lead.g").alias("a"), F.col("g").alias("b")).union(inside).distinct())
-    links = verified(to_smallest, sets).checkpoint()
-    known = components(links)
-
-    apart = verified(pairs_apart(postings, inside, of_group, known).distinct(), sets).checkpoint()
-    if not apart.isEmpty():
-        known = components(links.union(apart))
-    class_of = members.select("set_key", "c").join(known.withColumnRenamed("node", "c"), "c", "left")
-    return (documents.select("doc_id", "n_shingles", "set_key")
-            .join(class_of.select("set_key", F.coalesce("component", "c").alias("component_id")), "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def pairs_apart(postings: DataFrame, inside: DataFrame, of_group: DataFrame, known: DataFrame) -> DataFrame:
-    """Candidate pairs of classes that the components found so far keep apart."""
-    component = known.withColumnRenamed("node", "c")
-    placed = of_group.join(component, "c", "left").select("g", "c", F.coalesce("component", "c").alias("component"))
-    lists = postings.select("token", "g", "n", "pos").join(placed, "g")
-    # Only lists with members in several components can still hold a new link.
-    mixed = lists.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = lists.join(mixed.select("token"), "token", "left_semi")
-    one, other = (open_lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("c", "n", "pos", "component")])
-                  for side in "xy")
-    between = (one.join(other, "token").where("component_x < component_y")
-               .where(_may_link(F.col("n_x"), F.col("n_y"), F.col("pos_x"), F.col("pos_y")))
-               .select(F.least("c_x", "c_y").alias("a"), F.greatest("c_x", "c_y").alias("b")))
-    groups = inside.select(F.col("a").alias("g")).distinct()
-    within = placed.join(groups, "g", "left_semi")
-    first, second = (within.select("g", F.col("c").alias(a), F.col("component").alias(f"component_{a}")) for a in "ab")
-    return between.union(first.join(second, "g").where("component_a < component_b").select("a", "b"))
+    prefixes = document_prefixes(docs, shingle_ranks(docs))
+    documents = prefixes.drop("prefix").checkpoint()
+    filled = "n_shingles > 0 AND doc_id IS NOT NULL"
+    groups = (prefixes.where(filled).groupBy("prefix_key")
+              .agg(F.min("doc_id").alias("g"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
+    # Equal sets are one class, named by its smallest document, and a group is named by its smallest class.
+    of_group = Window.partitionBy("prefix_key")
+    classes = (documents.where(filled).groupBy("set_key")
+               .agg(F.min("doc_id").alias("c"), F.first("prefix_key").alias("prefix_key"), F.first("n_shingles").alias("n"))
+               .withColumn("g", F.min("c").over(of_group)).withColumn("in_group", F.count("*").over(of_group)).checkpoint())
+    same_prefix = classes.where("in_group > 1").select(F.xxhash64("prefix_key").alias("token"), "n", F.lit(0).alias("pos"), "c")
+    lists = (shared_postings(groups).join(classes.select("g", "c"), "g").select("token", "n", "pos", "c")
+             .union(same_prefix).checkpoint())
+
+    links = known = docs.sparkSession.createDataFrame([], classes.select(F.col("c").alias("node"), F.col("c").alias("component")).schema)
+    for choose in (leaders, lambda rows: rows):
+        apart = open_lists(lists, known)
+        found = verified(pairs_between(choose(apart), apart), docs)
+        if not found.isEmpty():
+            links = links.union(found)
+            known = components(links.toDF("a", "b"))
+    class_of = classes.select("set_key", "c").join(known.withColumnRenamed("node", "c"), "c", "left")
+    return (documents.join(class_of.select("set_key", F.coalesce("component", "c").alias("component_id")), "set_key", "left")
+            .select("doc_id", "n_shingles", F.when(F.expr(filled), F.col("component_id")).otherwise(F.col("doc_id"))
+                    .alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
