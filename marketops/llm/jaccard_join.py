@@ -39,9 +39,11 @@ WORDS_PER_SHINGLE = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
 #: Members of each list that all others are compared with first.
-LEADERS = 4
+LEADERS = 8
 #: Shingles are ranked by the count of the hash bucket that they fall in.
 RANK_BITS = 16
+#: Bits of the parity sketch of a shingle set.
+SKETCH_BITS = 2048
 #: Bits of the filter that tells which documents have a candidate partner.
 FILTER_BITS = 23
 #: Words whose hashes a worker remembers before it starts over.
@@ -106,11 +108,15 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
 
 
 def document_prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, set_key and prefix_key (digests) and the prefix, rarest shingle first."""
+    """doc_id, n_shingles, set_key and prefix_key (digests), the prefix, rarest shingle first, and a parity sketch.
+
+    A bit of the sketch tells whether an odd number of shingles fall on it, so
+    two sets differ in at least as many shingles as their sketches do in bits.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, set_keys, prefix_keys, firsts = [], [], [], []
+            sizes, set_keys, prefix_keys, firsts, sketches = [], [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py())
                 size = len(found)
@@ -120,16 +126,20 @@ def document_prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 set_keys.append(xxhash.xxh3_128_digest(found.tobytes()))
                 prefix_keys.append(xxhash.xxh3_128_digest(first.tobytes() + size.to_bytes(8, "little")))
                 firsts.append(first)
+                odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
             offsets = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
             flat = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_keys, pa.binary()),
-                 pa.array(prefix_keys, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                ["doc_id", "n_shingles", "set_key", "prefix_key", "prefix"])
+                 pa.array(prefix_keys, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "prefix_key", "prefix", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        prefixes, f"doc_id {kind}, n_shingles long, set_key binary, prefix_key binary, prefix array<long>")
+        prefixes, f"doc_id {kind}, n_shingles long, set_key binary, prefix_key binary, prefix array<long>, "
+                  "sketch array<long>")
 
 
 def _may_link(n_a, n_b, pos_a, pos_b):
@@ -172,9 +182,19 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets link; the sets are made anew for the documents in ``pairs`` only."""
-    pairs = pairs.distinct().checkpoint()
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets link.
+
+    Pairs whose sketches differ too much cannot link; the sets are made anew
+    for the documents of the other pairs only.
+    """
+    one, other = (classes.select(F.col("c").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+                  for c in "ab")
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                            lambda total, n: total + n)
+    pairs = (pairs.distinct().join(one, "a").join(other, "b")
+             .where((100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("n_a") + F.col("n_b")))
+             .select("a", "b").checkpoint())
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
     sets = candidate_sets(docs, ids)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -220,7 +240,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Equal sets are one class, named by its smallest document, and a group is named by its smallest class.
     of_group = Window.partitionBy("prefix_key")
     classes = (documents.where(filled).groupBy("set_key")
-               .agg(F.min("doc_id").alias("c"), F.first("prefix_key").alias("prefix_key"), F.first("n_shingles").alias("n"))
+               .agg(F.min("doc_id").alias("c"), F.first("prefix_key").alias("prefix_key"), F.first("n_shingles").alias("n"),
+                    F.first("sketch").alias("sketch"))
                .withColumn("g", F.min("c").over(of_group)).withColumn("in_group", F.count("*").over(of_group)).checkpoint())
     same_prefix = classes.where("in_group > 1").select(F.xxhash64("prefix_key").alias("token"), "n", F.lit(0).alias("pos"), "c")
     lists = (shared_postings(groups).join(classes.select("g", "c"), "g").select("token", "n", "pos", "c")
@@ -229,7 +250,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = known = docs.sparkSession.createDataFrame([], classes.select(F.col("c").alias("node"), F.col("c").alias("component")).schema)
     for choose in (leaders, lambda rows: rows):
         apart = open_lists(lists, known)
-        found = verified(pairs_between(choose(apart), apart), docs)
+        found = verified(pairs_between(choose(apart), apart), classes, docs)
         if not found.isEmpty():
             links = links.union(found)
             known = components(links.toDF("a", "b"))
