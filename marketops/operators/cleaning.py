@@ -41,6 +41,16 @@ def transaction_keep(amount: str = "amount") -> Column:
     return nan_to_null(amount) >= 0
 
 
+def once_parsed(time: str, rule: Column) -> Column:
+    """``rule`` behind a look at the parsed ``time``, so that text that does not parse fails on every row.
+
+    Without it, a filter on other columns runs before the parsing and hides bad
+    text in the rows that it leaves out.
+    """
+    before_all = F.col(time) < F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.when(before_all, F.lit(False)).otherwise(rule)
+
+
 def keep_valid(df: DataFrame, keep: Column) -> DataFrame:
     """Rows whose keep rule is true (NULL counts as false)."""
     return df.where(keep)

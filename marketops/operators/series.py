@@ -59,44 +59,18 @@ def series_input(bars: DataFrame) -> DataFrame:
     return distinct_bars(bars).select(cols)
 
 
-# Trailing windows up to this length are evaluated as sliding frames; longer ones
-# as differences of running sums, which cost O(1) per row instead of O(n).  A
-# series is bounded by the calendar, so the running sums stay small enough for
-# the differences to be exact to about 1e-12 of the values.
-SLIDING_FRAME_MAX = 30
-
-
 def trailing_full(c: str | Column, n: int) -> Column:
     """True when the trailing ``n``-bar window holds ``n`` non-NULL values of ``c``."""
     return F.count(col_of(c)).over(trailing(n)) == n
 
 
-def _window_sum(x: Column, n: int) -> Column:
-    """Sum of ``x`` over the trailing ``n`` bars as a difference of running sums."""
-    total = F.sum(x).over(running())
-    return total - F.coalesce(F.lag(total, n).over(series_window()), F.lit(0))
-
-
-def _window_count(x: Column, n: int) -> Column:
-    total = F.count(x).over(running())
-    return total - F.coalesce(F.lag(total, n).over(series_window()), F.lit(0))
-
-
 def trailing_mean(c: str | Column, n: int) -> Column:
-    x = col_of(c)
-    if n <= SLIDING_FRAME_MAX:
-        return F.when(trailing_full(x, n), F.avg(x).over(trailing(n)))
-    return F.when(_window_count(x, n) == n, _window_sum(x, n) / F.lit(float(n)))
+    """Mean over the trailing ``n`` bars; only the bars of the window ever enter it."""
+    return F.when(trailing_full(c, n), F.avg(col_of(c)).over(trailing(n)))
 
 
 def trailing_stddev_samp(c: str | Column, n: int) -> Column:
-    """Sample deviation over the trailing ``n`` bars (for returns-scale values)."""
-    x = col_of(c)
-    if n <= SLIDING_FRAME_MAX:
-        return F.when(trailing_full(x, n), F.stddev_samp(x).over(trailing(n)))
-    s, q = _window_sum(x, n), _window_sum(x * x, n)
-    var = (q - s * s / F.lit(float(n))) / F.lit(float(n - 1))
-    return F.when(_window_count(x, n) == n, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return F.when(trailing_full(c, n), F.stddev_samp(col_of(c)).over(trailing(n)))
 
 
 def trailing_stddev_pop(c: str | Column, n: int) -> Column:

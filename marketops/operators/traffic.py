@@ -4,8 +4,8 @@ Counts are ``groupBy`` aggregates, computed as partial counts on the map side,
 so a hot key (a gateway sending a tenth of all lines) is reduced to one row per
 task before the shuffle.  Top-k results sort only the aggregated keys and keep
 the first k (``TakeOrderedAndProject``); ties at the cut go to the smaller key.
-The heatmap restricts pairs to the chosen top keys with broadcast semi-joins
-whose build sides hold at most k rows.
+The heatmap restricts pairs to the chosen top keys with ``IN`` filters of at
+most k values.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from marketops.functions.columns import hour_bucket
 
-MONEY = "decimal(24,8)"
-
 
 def count_by(df: DataFrame, key: str, name: str = "nb") -> DataFrame:
     """Rows per key (NULL is one group), busiest first, ties by ascending key."""
@@ -37,12 +35,11 @@ def hourly_traffic(logs: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def payment_summary(clean_tx: DataFrame, mode: str = "payment_mode") -> DataFrame:
-    """Count and total per payment mode, the total summed exactly and rounded to cents.
+    """Count and total per payment mode, the total rounded to cents, half away from zero.
 
-    Summing in decimal makes the total independent of row order and
-    partitioning; rounding is half away from zero.
+    Amounts are summed as doubles, so no amount is too large for the total.
     """
-    total = F.round(F.sum(F.col("amount").cast(MONEY)), 2).cast("double")
+    total = F.round(F.sum("amount"), 2)
     return (clean_tx.groupBy(F.col(mode).alias("payment_mode"))
             .agg(F.count("*").alias("nb"), total.alias("total"))
             .orderBy(F.col("nb").desc(), F.col("payment_mode").asc_nulls_first()))
@@ -51,12 +48,11 @@ def payment_summary(clean_tx: DataFrame, mode: str = "payment_mode") -> DataFram
 def payment_share(clean_tx: DataFrame, mode: str = "payment_mode") -> DataFrame:
     """Each mode's unrounded total and its share of the grand total.
 
-    The grand total is a window over the per-mode rows (one per distinct mode),
-    taken after the aggregate has reduced the data.
+    The grand total is one row, joined to every mode.
     """
     per_mode = clean_tx.groupBy(F.col(mode).alias("payment_mode")).agg(F.sum("amount").alias("total"))
-    grand = F.sum("total").over(Window.partitionBy())
-    return per_mode.withColumn("share", F.try_divide(F.col("total"), grand))
+    grand = per_mode.agg(F.sum("total").alias("grand"))
+    return per_mode.join(F.broadcast(grand)).select("payment_mode", "total", F.try_divide("total", "grand").alias("share"))
 
 
 def pair_counts(clean_net: DataFrame, a: str = "src_ip", b: str = "port") -> DataFrame:

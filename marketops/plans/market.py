@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketops.functions.columns import calendar_parts, daily_range_pct
+from marketops.functions.columns import calendar_parts, daily_range_pct, format_kpi
 from marketops.operators import indicators as ind
 from marketops.operators import risk
 from marketops.operators import scoring
@@ -463,6 +463,15 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.kpi_scorecard(performance_figures(series_table(spark, data_dir)))
 
 
+def kpi_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's values as text for display."""
+    text = (F.when(F.col("position").isin(4, 5), format_kpi("value", "percent_year", "year"))
+            .when(F.col("position").isin(8, 9), format_kpi("value"))
+            .when(F.col("position").isin(10, 11), format_kpi("value", "signed_percent"))
+            .when(F.col("position") >= 12, F.col("detail")).otherwise(format_kpi("value", "percent")))
+    return kpi_scorecard(spark, data_dir).select(KEY, "position", "kpi", text.alias("display"))
+
+
 # ------------------------------------------------------------- stored series
 
 def upsert_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketops.operators import cleaning, quality, traffic
 from marketops.session import warehouse_path
 from marketops.sources.readers import read_table
+from marketops.sources.sinks import list_tables as stored_tables
 from marketops.sources.sinks import qualified, write_csv
 
 log = logging.getLogger(__name__)
@@ -177,12 +178,10 @@ def traffic_heatmap_matrix(spark: SparkSession, data_dir: str, k: int = 15) -> D
 class Lake:
     """Where the clean tables, reject sets, views and KPI tables of one database live."""
 
-    def __init__(self, spark: SparkSession, database: str = DATABASE, root: str | None = None,
-                 buckets: int = 16):
+    def __init__(self, spark: SparkSession, database: str = DATABASE, root: str | None = None):
         self.spark = spark
         self.database = database
         self.root = root or warehouse_path(spark, database)
-        self.buckets = buckets
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def name(self, table: str) -> str:
@@ -194,19 +193,20 @@ class Lake:
     def archive(self, name: str) -> str:
         return f"{self.root}/archives/{name}"
 
-    def save(self, df: DataFrame, table: str, bucket_by: str | None = None,
+    def save(self, df: DataFrame, table: str, order_by: tuple[str, ...] = (),
              day_of: str | None = None) -> str:
-        """Overwrite ``table``: bucketed and sorted by ``bucket_by``, or partitioned by the day of ``day_of``.
+        """Overwrite ``table``: in files that follow each other by ``order_by``, or partitioned by the day of ``day_of``.
 
-        The rows are rebalanced on the layout key first (``REBALANCE`` hint):
-        AQE splits a partition made large by a hot key and merges small ones,
-        so each day or bucket gets few files and no task gets a hot key whole.
+        Ordered files hold a range of the keys each, so a lookup skips most of
+        them, their number follows the size of the table, and a busy key whose
+        rows a second column tells apart is spread over several.  Days are
+        rebalanced first, so each gets few files and no task a busy day whole.
         """
         if day_of:
             df = df.withColumn("day", F.to_date(F.col(day_of)))
             writer = df.hint("rebalance", "day").write.partitionBy("day")
-        elif bucket_by:
-            writer = df.hint("rebalance", bucket_by).write.bucketBy(self.buckets, bucket_by).sortBy(bucket_by)
+        elif order_by:
+            writer = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).write
         else:
             writer = df.write
         full = self.name(table)
@@ -234,7 +234,7 @@ def ingest_network_logs(spark: SparkSession, data_dir: str, lake: Lake | None =
     lake = lake or Lake(spark)
     raw = _raw(spark, data_dir, "network_logs")
     rules = cleaning.network_rules()
-    lake.save(cleaning.keep_valid(raw, cleaning.network_keep()), "network_log", bucket_by="log_id")
+    lake.save(cleaning.keep_valid(raw, cleaning.network_keep()), "network_log", order_by=("log_id",))
     lake.write_rejects(cleaning.reject_set(raw, rules["port"]), "archive_ports")
     lake.write_rejects(cleaning.reject_set(raw, rules["bytes"]), "archive_bytes")
     # The reject sets are a small share of the export; counting what was written
@@ -245,9 +245,9 @@ def ingest_network_logs(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def ingest_app_logs(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Typed read of the application log with parsed times, stored as ``logs`` bucketed by user."""
+    """Typed read of the application log with parsed times, stored as ``logs`` in order of user."""
     lake = lake or Lake(spark)
-    lake.save(clean_app_logs(spark, data_dir), "logs", bucket_by="user_id")
+    lake.save(clean_app_logs(spark, data_dir), "logs", order_by=("user_id", "log_id"))
     return lake.table("logs")
 
 
@@ -256,18 +256,27 @@ def ingest_transactions(spark: SparkSession, data_dir: str, lake: Lake | None =
     lake = lake or Lake(spark)
     tx = cleaning.clean_transactions(_raw(spark, data_dir, "transactions"))
     lake.write_rejects(cleaning.reject_set(tx, cleaning.transaction_rules()["amount"]), "archive_montants")
-    lake.save(cleaning.keep_valid(tx, cleaning.transaction_keep()), "transactions", day_of="date")
+    lake.save(cleaning.keep_valid(tx, cleaning.once_parsed("date", cleaning.transaction_keep())), "transactions", day_of="date")
     return lake.table("transactions").select("transaction_id", "amount", "payment_mode", "date")
 
 
 def ingest_client_accounts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Client list with ``user_age``, stored as ``client`` bucketed by client id."""
+    """Client list with ``user_age``, stored as ``client`` in order of client id."""
     lake = lake or Lake(spark)
     lake.save(cleaning.clean_client_accounts(_raw(spark, data_dir, "client_accounts")), "client",
-              bucket_by="client_id")
+              order_by=("client_id",))
     return lake.table("client")
 
 
+def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows in each reject set of the network and payment exports."""
+    network = cleaning.network_rules()
+    counts = [(_raw(spark, data_dir, "network_logs"), {"archive_ports": network["port"], "archive_bytes": network["bytes"]}),
+              (_raw(spark, data_dir, "transactions"), {"archive_montants": cleaning.transaction_rules()["amount"]})]
+    parts = [cleaning.reject_counts(df, rules).unpivot([], list(rules), "reject_set", "rows") for df, rules in counts]
+    return parts[0].union(parts[1])
+
+
 KPI_TABLES = ("kpi_top_users", "kpi_trafic_heure", "kpi_top_ip", "kpi_top_ports", "kpi_paiements")
 
 
@@ -304,6 +313,14 @@ def kpi_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     return object_counts([(t,) for t in KPI_TABLES], [lake.table(t) for t in KPI_TABLES], ("kpi_table",))
 
 
+def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the tables that a build of the data lake stores; views are left out."""
+    lake = Lake(spark)
+    datalake_build(spark, data_dir, lake)
+    names = stored_tables(spark, lake.database)
+    return spark.createDataFrame([(n.lower(),) for n in names], "name string")
+
+
 VIEWS = {
     "vue_top_users": "SELECT user_id, COUNT(*) AS nb_connexions FROM {logs} GROUP BY user_id",
     "vue_top_ip": "SELECT src_ip, COUNT(*) AS nb FROM {network_log} GROUP BY src_ip",

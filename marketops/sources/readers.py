@@ -32,10 +32,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     schema = SCHEMAS.get(name)
     if fmt == "csv":
         return read_csv(spark, table_path(data_dir, name, "csv"), schema)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    found = spark.read.parquet(table_path(data_dir, name))
+    if schema is None:
+        return found
+    missing = [c for c in schema.fieldNames() if c not in found.columns]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,

@@ -55,7 +55,9 @@ class Versions:
         self._written: list[int] = []
 
     def ids(self) -> list[int]:
-        return sorted(int(d[2:]) for d in fs.child_dirs(self.spark, self.root) if d.startswith("v="))
+        """Finished versions, oldest first; one that is still being written has no ``_SUCCESS`` file yet."""
+        found = [d for d in fs.child_dirs(self.spark, self.root) if d.startswith("v=")]
+        return sorted(int(d[2:]) for d in found if fs.exists(self.spark, f"{self.root}/{d}/_SUCCESS"))
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id}"

@@ -25,8 +25,6 @@ from marketops.sources.readers import table_path
 from marketops.sources.schemas import APP_LOGS, BARS, NETWORK_LOGS, TRANSACTIONS
 from marketops.streaming.common import BatchFolders, Versions, read_stream, run, start
 
-MONEY = "decimal(24,8)"
-
 
 # ------------------------------------------------------------ network ingest
 
@@ -86,14 +84,14 @@ PAYMENTS = StructType([StructField("payment_mode", StringType()), StructField("n
 
 def payment_summary_stream(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
         until_done: bool = True, available_now: bool = True):
-    """Running count and exact total per payment mode over non-negative payments."""
+    """Running count and total per payment mode over non-negative payments."""
     tx = read_stream(spark, source, TRANSACTIONS, max_files_per_trigger).where(cleaning.transaction_keep())
     sums = tx.groupBy(F.col("pmntMode").alias("payment_mode")).agg(
-        F.count("*").alias("nb"), F.sum(F.col("amount").cast(MONEY)).alias("_total"))
+        F.count("*").alias("nb"), F.sum("amount").alias("_total"))
     versions = Versions(spark, f"{out}/result")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions.write(batch.select("payment_mode", "nb", F.round("_total", 2).cast("double").alias("total")),
+        versions.write(batch.select("payment_mode", "nb", F.round("_total", 2).alias("total")),
                        batch_id)
 
     return run(start(sums, handle, f"{out}/_checkpoint", "complete", available_now=available_now), until_done)
