@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from marketops.plans import operations
 from marketops.sources.sinks import write_csv
 from tests.conftest import data_dir
@@ -27,9 +29,10 @@ def test_stored_tables_are_laid_out_by_key(spark):
     lake = operations.Lake(spark, database="lake_layout", root=tempfile.mkdtemp(prefix="lake-"))
     operations.ingest_app_logs(spark, data_dir("sf0.001"), lake)
     operations.ingest_transactions(spark, data_dir("sf0.001"), lake)
-    detail = {r["col_name"]: r["data_type"] for r in spark.sql(
-        f"DESCRIBE TABLE EXTENDED {lake.name('logs')}").collect()}
-    assert "user_id" in detail.get("Bucket Columns", "")
+    # Each file of the log holds a range of users that starts where the one before it ends.
+    files = lake.table("logs").where("user_id IS NOT NULL").groupBy(F.input_file_name()).agg(
+        F.min("user_id").alias("low"), F.max("user_id").alias("high")).orderBy("low", "high").collect()
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.name('transactions')}").collect()]
     assert parts and all(p.startswith("day=") for p in parts)
 
