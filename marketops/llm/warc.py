@@ -95,8 +95,8 @@ def _frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write a record for every page; Spark balances the files by size."""
-    (with_revisits(pages).hint("rebalance").mapInArrow(_frames, "frame binary")
+    """Write a record for every page; each partition of the join for repeated payloads becomes one file."""
+    (with_revisits(pages).mapInArrow(_frames, "frame binary")
      .select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME.decode("ascii")).text(path))
 
 
