@@ -25,6 +25,7 @@ one shingle; rows that repeat a ``doc_id`` are separate texts of one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,37 +47,53 @@ RANK_BITS = 16
 SKETCH_BITS = 2048
 #: Bits of the filter that tells which documents have a candidate partner.
 FILTER_BITS = 23
-#: Words whose hashes a worker remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+#: The hash of a word is a polynomial in this odd number over the values of its bytes, modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C15
+#: Value of every byte; A-Z have those of a-z.
+BYTE_VALUES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+@lru_cache(maxsize=None)  # the lengths are powers of two
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``length`` powers of ``BASE`` and of its inverse modulo 2 ** 64."""
+    found = []
+    for factor in (BASE, pow(BASE, -1, 1 << 64)):
+        powers = np.full(length, factor, np.uint64)
+        powers[:1] = 1
+        found.append(np.multiply.accumulate(powers))
+    return found[0], found[1]
 
 
-_HASHES = _WordHashes()
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of ``data``, in order; ASCII white space separates words.
 
+    A word's polynomial is the difference of two prefix sums over the text,
+    shifted back to the word's start.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(IS_SPACE[codes], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _powers(max(1 << 16, 1 << len(data).bit_length()))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[codes] * power[:len(codes)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverse[starts]
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the shingles of a text.
 
-    Only A-Z are lower-cased and only ASCII white space separates words, which
-    is what ``bytes.lower`` and ``bytes.split`` do.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    width = min(WORDS_PER_SHINGLE, len(words))
+def shingle_set(text: str | None) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the shingles of a text; only A-Z are lower-cased."""
+    hashes = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+    width = min(WORDS_PER_SHINGLE, len(hashes))
     if not width:
         return hashes
     mixed = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[k:len(hashes) - width + 1 + k]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed * np.uint64(0xBF58476D1CE4E5B9))
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed.sort()
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 def prefix_length(n: int) -> int:
