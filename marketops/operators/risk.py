@@ -126,8 +126,8 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
     """Equal-width histogram of daily percent returns per symbol, empty bins included.
 
     The bounds are window aggregates over the symbol partition the returns are
-    already in, so binning needs no join; the bin grid is generated from the
-    per-symbol bounds and matched to the counts with one equi-join.
+    already in, and a symbol's counts are gathered as a map of at most ``bins``
+    entries to fill in the empty bins, so the bars are read once and not joined.
     """
     x = F.col("daily_return_pct")
     whole = Window.partitionBy(KEY)
@@ -141,10 +141,12 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
                .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins))
     binned = bounded.withColumn(
         "bin", F.least(F.lit(bins), F.floor((x - F.col("_lo")) / F.col("_w")).cast("int") + 1).cast("int"))
-    counts = binned.groupBy(KEY, "bin").agg(F.count("*").alias("count"))
-    edges = binned.groupBy(KEY).agg(F.first("_lo").alias("_lo"), F.first("_w").alias("_w"))
-    grid = edges.select(KEY, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (grid.join(counts, [KEY, "bin"], "left")
+    counts = binned.groupBy(KEY, "bin").agg(F.count("*").alias("count"), F.first("_lo").alias("_lo"), F.first("_w").alias("_w"))
+    grid = (counts.groupBy(KEY).agg(F.first("_lo").alias("_lo"), F.first("_w").alias("_w"),
+                                    F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"))
+            .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+            .withColumn("count", F.try_element_at("_counts", F.col("bin"))))
+    return (grid
             .select(KEY, F.col("bin").cast("int").alias("bin"),
                     (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
                     (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"),

@@ -60,44 +60,38 @@ def pair_counts(clean_net: DataFrame, a: str = "src_ip", b: str = "port") -> Dat
     return clean_net.groupBy(a, b).agg(F.count("*").alias("nb"))
 
 
-def top_keys_by_sum(pairs: DataFrame, key: str, k: int = 15) -> DataFrame:
-    """The ``k`` keys with the largest summed pair counts, ranked 1 to k, ties to the smaller key."""
-    sums = pairs.groupBy(key).agg(F.sum("nb").alias("nb"))
-    top = sums.orderBy(F.col("nb").desc(), F.col(key).asc()).limit(k)
+def ranked_keys(rows: DataFrame, key: str, k: int = 15) -> DataFrame:
+    """The ``k`` keys with the most rows, ranked 1 to k, ties to the smaller key."""
+    top = rows.groupBy(key).agg(F.count("*").alias("nb")).orderBy(F.col("nb").desc(), F.col(key).asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("nb").desc(), F.col(key).asc()))
     return top.withColumn("rank", rank.cast("int"))
 
 
-def heatmap_top_keys(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
+def heatmap_top_keys(clean_net: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
     """The top ``k`` keys of both heatmap axes as (axis, key text, nb, rank)."""
-    frames = [top_keys_by_sum(pairs, axis, k).select(F.lit(axis).alias("axis"),
+    frames = [ranked_keys(clean_net, axis, k).select(F.lit(axis).alias("axis"),
                                                      F.col(axis).cast("string").alias("key"), "nb", "rank")
               for axis in (row, col)]
     return frames[0].unionByName(frames[1])
 
 
-def top_key_values(pairs: DataFrame, key: str, k: int = 15) -> list:
-    """The top ``k`` keys of one axis as a list (at most k values reach the driver)."""
-    return [r[0] for r in top_keys_by_sum(pairs, key, k).select(key).collect()]
+def heatmap_kept_pairs(clean_net: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
+    """Counts of the pairs whose row key and column key are both among the top ``k`` of their axis.
 
-
-def heatmap_kept_pairs(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
-    """Pairs whose row key and column key are both among the top ``k`` of their axis.
-
-    The two key lists hold at most k values each, so they are applied as
-    ``IN`` filters, which Spark pushes down to the scan below the pair count.
+    At most k values of each axis reach the driver.  They are applied as ``IN``
+    filters, which Spark pushes down to the scan, so only kept pairs are counted.
     """
-    rows, cols = top_key_values(pairs, row, k), top_key_values(pairs, col, k)
-    return pairs.where(F.col(row).isin(rows) & F.col(col).isin(cols))
+    rows, cols = ([r[0] for r in ranked_keys(clean_net, key, k).select(key).collect()] for key in (row, col))
+    return pair_counts(clean_net.where(F.col(row).isin(rows) & F.col(col).isin(cols)), row, col)
 
 
-def traffic_heatmap(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
+def traffic_heatmap(clean_net: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
     """Heatmap cells in long form: every (row key, column key) with a kept pair, 0 when absent.
 
     The kept pairs are at most k x k rows, so the column keys are gathered
     with a window over all of them and each row key is expanded against them.
     """
-    kept = heatmap_kept_pairs(pairs, row, col, k)
+    kept = heatmap_kept_pairs(clean_net, row, col, k)
     everything = Window.partitionBy()
     grid = (kept.withColumn("_cols", F.array_sort(F.collect_set(col).over(everything)))
             .groupBy(row).agg(F.first("_cols").alias("_cols"),
@@ -106,9 +100,9 @@ def traffic_heatmap(pairs: DataFrame, row: str = "src_ip", col: str = "port", k:
         row, col, F.coalesce(F.try_element_at("_nb", F.col(col)), F.lit(0)).cast("long").alias("nb"))
 
 
-def traffic_heatmap_matrix(pairs: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
+def traffic_heatmap_matrix(clean_net: DataFrame, row: str = "src_ip", col: str = "port", k: int = 15) -> DataFrame:
     """The heatmap as a matrix: one row per row key, one column per column key, zero-filled."""
-    kept = heatmap_kept_pairs(pairs, row, col, k)
+    kept = heatmap_kept_pairs(clean_net, row, col, k)
     columns = sorted(r[0] for r in kept.select(col).distinct().collect())
     matrix = kept.groupBy(row).pivot(col, columns).agg(F.sum("nb"))
     return matrix.na.fill(0).orderBy(row)

@@ -160,17 +160,17 @@ def ip_port_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heatmap_top_keys(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The fifteen busiest source addresses and ports, the heatmap axes."""
-    return traffic.heatmap_top_keys(traffic.pair_counts(clean_network(spark, data_dir)), k=k)
+    return traffic.heatmap_top_keys(clean_network(spark, data_dir), k=k)
 
 
 def traffic_heatmap(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Heatmap cells in long form between the top addresses and ports."""
-    return traffic.traffic_heatmap(traffic.pair_counts(clean_network(spark, data_dir)), k=k)
+    return traffic.traffic_heatmap(clean_network(spark, data_dir), k=k)
 
 
 def traffic_heatmap_matrix(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The heatmap as a matrix, one column per top port."""
-    return traffic.traffic_heatmap_matrix(traffic.pair_counts(clean_network(spark, data_dir)), k=k)
+    return traffic.traffic_heatmap_matrix(clean_network(spark, data_dir), k=k)
 
 
 # ------------------------------------------------------------ stored objects
@@ -348,7 +348,7 @@ def datalake_build(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     for view, sql in VIEWS.items():
         lake.view(view, sql.format(**names))
     write_kpi_tables(lake, logs, network_log, transactions)
-    lake.save(traffic.traffic_heatmap(traffic.pair_counts(network_log)), "heatmap_cells")
+    lake.save(traffic.traffic_heatmap(network_log), "heatmap_cells")
     net_like = _raw(spark, data_dir, "network_logs")
     objects = [("logs", "table", logs), ("network_log", "table", network_log), ("client", "table", client),
                ("transactions", "table", transactions),

@@ -284,10 +284,10 @@ def test_results_ignore_row_order_and_partitioning(spark):
 
 def test_heatmap_fills_missing_pairs_with_zero(spark):
     from marketops.operators import traffic
-    pairs = spark.createDataFrame([("a", 1, 5), ("a", 2, 3), ("b", 1, 2)], "src_ip string, port bigint, nb bigint")
-    cells = sorted(tuple(r) for r in traffic.traffic_heatmap(pairs, k=15).collect())
+    rows = spark.createDataFrame([("a", 1)] * 5 + [("a", 2)] * 3 + [("b", 1)] * 2, "src_ip string, port bigint")
+    cells = sorted(tuple(r) for r in traffic.traffic_heatmap(rows, k=15).collect())
     assert cells == [("a", 1, 5), ("a", 2, 3), ("b", 1, 2), ("b", 2, 0)]
-    top = sorted(tuple(r) for r in traffic.heatmap_top_keys(pairs, k=1).collect())
+    top = sorted(tuple(r) for r in traffic.heatmap_top_keys(rows, k=1).collect())
     assert top == [("port", "1", 7, 1), ("src_ip", "a", 8, 1)]
-    matrix = traffic.traffic_heatmap_matrix(pairs, k=15).collect()
+    matrix = traffic.traffic_heatmap_matrix(rows, k=15).collect()
     assert [tuple(r) for r in matrix] == [("a", 5, 3), ("b", 2, 0)]
