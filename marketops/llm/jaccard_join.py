@@ -12,8 +12,8 @@ two linked sets share a shingle within their first ``n - ceil(0.75 n) + 1``.
    intersected exactly.
 
 The result is connected components, so not every pair has to be formed.  The
-members of each list (groups that share a shingle) are first compared with a
-few of them only.  The pairs still in different components after that are all
+members of each list (groups that share a shingle) are first compared with one
+of them, twice.  The pairs still in different components after that are all
 compared, which makes the components exact, while a large family of near
 copies costs a few comparisons for each of its members.
 
@@ -34,17 +34,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketops.llm.components import components
-from marketops.session import checkpoint_root
+from marketops.session import scratch_path
 
 WORDS_PER_SHINGLE = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
-#: Members of each list that all others are compared with first.
-LEADERS = 8
 #: Shingles are ranked by the count of the hash bucket that they fall in.
 RANK_BITS = 16
-#: Bits of the parity sketch of a shingle set.
-SKETCH_BITS = 2048
 #: Bits of the filter that tells which documents have a candidate partner.
 FILTER_BITS = 23
 #: The hash of a word is a polynomial in this odd number over the values of its bytes, modulo 2 ** 64.
@@ -129,6 +125,7 @@ def document_prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
 
     A bit of the sketch tells whether an odd number of shingles fall on it, so
     two sets differ in at least as many shingles as their sketches do in bits.
+    It has two to four bits for each shingle, a power of two in all.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +140,8 @@ def document_prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 set_keys.append(xxhash.xxh3_128_digest(found.tobytes()))
                 prefix_keys.append(xxhash.xxh3_128_digest(first.tobytes() + size.to_bytes(8, "little")))
                 firsts.append(first)
-                odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                bits = max(64, 1 << (2 * size).bit_length())
+                odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
             offsets = np.cumsum([0, *map(len, firsts)]).astype(np.int32)
             flat = np.concatenate(firsts) if firsts else np.empty(0, np.int64)
@@ -159,6 +157,19 @@ def document_prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                   "sketch array<long>")
 
 
+def _differing_bits(one: str, other: str):
+    """In how many bits two sketches differ; one of twice the other's length is folded in half first."""
+    def xor(x, y):
+        return x.bitwiseXOR(y)
+
+    def folded(sketch: str, length):
+        half = F.zip_with(F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), xor)
+        return F.when(F.size(sketch) > length, half).otherwise(F.col(sketch))
+
+    length = F.least(F.size(one), F.size(other))
+    return F.aggregate(F.zip_with(folded(one, length), folded(other, length), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+
+
 def _may_link(n_a, n_b, pos_a, pos_b):
     """Size and position bounds of a pair whose first common shingle has these positions."""
     shared = F.least(n_a - pos_a, n_b - pos_b)
@@ -166,29 +177,52 @@ def _may_link(n_a, n_b, pos_a, pos_b):
             & ((100 + SIMILARITY) * shared >= SIMILARITY * (n_a + n_b)))
 
 
+def _with_leader(lists: DataFrame, turn: int) -> DataFrame:
+    """``lists`` with each list's leader: its first member by a hash, another one each turn.
+
+    The leader's columns are added after the shuffle, not sent through it.
+    """
+    member = F.struct(F.xxhash64("c", F.lit(turn)).alias("order"), "c", "n", "pos")
+    return lists.repartition("token").withColumn("leader", F.min(member).over(Window.partitionBy("token")))
+
+
 def shared_postings(groups: DataFrame) -> DataFrame:
-    """(token, g, n, pos) of the prefix shingles that two or more groups have."""
-    postings = groups.select("g", "n", F.posexplode("prefix").alias("pos", "token"))
-    return (postings.withColumn("members", F.count("*").over(Window.partitionBy("token")))
+    """(token, c, n, pos, leader) of the prefix shingles that two or more groups have."""
+    postings = groups.select("c", "n", F.posexplode("prefix").alias("pos", "token"))
+    return (_with_leader(postings, 0).withColumn("members", F.count("*").over(Window.partitionBy("token")))
             .where("members > 1").drop("members"))
 
 
-def candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingle sets of the documents in ``wanted`` (column doc_id).
+def pairs_with_leaders(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each class and the leader of every list it is in, if they may link.
+
+    Lists with common members tend to have the same leader, and there is at
+    most one pair for each posting, however long a list is.
+    """
+    return (lists.where("c <> leader.c")
+            .where(_may_link(F.col("n"), F.col("leader.n"), F.col("pos"), F.col("leader.pos")))
+            .select(F.col("c").alias("a"), F.col("leader.c").alias("b")).distinct())
+
 
-    A bit table of fixed size goes to the workers; it may let a few other
-    documents through, never fewer, and the joins that follow ignore those.
+def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``wanted``, and maybe a few others.
+
+    A bit table of fixed size, at most 2 ** (FILTER_BITS - 5) rows, goes to
+    every executor, so that rows without a partner are not shuffled.
     """
-    slot = F.xxhash64("doc_id").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 5).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")).alias("bits")).toPandas())
-    table = np.zeros(1 << (FILTER_BITS - 5), np.int64)
-    table[bits["word"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+    slot = F.xxhash64(key).bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")
+    bits = (wanted.select(F.xxhash64(wanted.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1).alias("slot"))
+            .groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return (rows.withColumn("slot", slot).withColumn("word", F.shiftright("slot", 5)).join(F.broadcast(bits), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns))
+
+
+def candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id and shingles of the documents in ``wanted``; the joins that follow ignore the few others."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = batch.column(2).to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array((table[slots >> 5] >> (slots & 31)) & 1 == 1))
             found = [shingle_set(text.as_py()).view(np.int64) for text in batch.column(1)]
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             flat = np.concatenate(found) if found else np.empty(0, np.int64)
@@ -196,85 +230,84 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
+    return likely_in(docs.select("doc_id", "text"), wanted, "doc_id").mapInArrow(sets, f"doc_id {kind}, shingles array<long>")
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets link.
 
     Pairs whose sketches differ too much cannot link; the sets are made anew
     for the documents of the other pairs only.
     """
-    one, other = (classes.select(F.col("c").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
-                  for c in "ab")
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                            lambda total, n: total + n)
-    pairs = (pairs.distinct().join(one, "a").join(other, "b")
-             .where((100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("n_a") + F.col("n_b")))
-             .select("a", "b").checkpoint())
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-    sets = candidate_sets(docs, ids)
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    both = pairs.join(left, "a").join(right, "b")
+    pairs = stored(pairs)
+    one, other = (likely_in(documents.select("doc_id", "n_shingles", "sketch"), pairs.select(c), "doc_id")
+                  .toDF(c, f"n_{c}", f"sketch_{c}") for c in "ab")
+    differing = _differing_bits("sketch_a", "sketch_b")
+    pairs = stored(pairs.join(one, "a").join(other, "b")
+                   .where((100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (F.col("n_a") + F.col("n_b")))
+                   .select("a", "b"))
+    left, right = (candidate_sets(docs, pairs.select(c)).toDF(c, f"set_{c}") for c in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return (both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
-            .where(f"100 * common >= {SIMILARITY} * (total - common)").select("a", "b").checkpoint())
+    return stored(pairs.join(left, "a").join(right, "b")
+                  .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
+                  .where(f"100 * common >= {SIMILARITY} * (total - common)").select("a", "b"))
 
 
 def open_lists(lists: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``lists`` with their component so far, without the lists that one component covers."""
-    placed = (lists.join(known.withColumnRenamed("node", "c"), "c", "left")
+    """The rows of ``lists`` with their component so far and a new leader, without the lists that one component covers."""
+    whole_list = Window.partitionBy("token")
+    placed = (lists.select("token", "c", "n", "pos").join(known.withColumnRenamed("node", "c"), "c", "left")
               .withColumn("component", F.coalesce("component", "c")))
-    mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("token"))
-    return placed.join(mixed, "token", "left_semi")
+    return (_with_leader(placed, 1)
+            .withColumn("low", F.min("component").over(whole_list)).withColumn("high", F.max("component").over(whole_list))
+            .where("low < high").drop("low", "high"))
 
 
-def pairs_between(some: DataFrame, lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a row in ``some`` and one in ``lists`` that share a list, lie in different components and may link."""
-    one, other = (rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("c", "n", "pos", "component")])
-                  for rows, side in ((some, "x"), (lists, "y")))
-    return (one.join(other, "token").where("component_x <> component_y")
+def all_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes that share a list, lie in different components and may link."""
+    one, other = (lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("c", "n", "pos", "component")])
+                  for side in "xy")
+    return (one.join(other, "token").where("c_x < c_y AND component_x <> component_y")
             .where(_may_link(F.col("n_x"), F.col("n_y"), F.col("pos_x"), F.col("pos_y")))
-            .select(F.least("c_x", "c_y").alias("a"), F.greatest("c_x", "c_y").alias("b")))
+            .select(F.col("c_x").alias("a"), F.col("c_y").alias("b")).distinct())
 
 
-def leaders(lists: DataFrame) -> DataFrame:
-    """A few members of every list, the first by a hash that all lists share."""
-    order = Window.partitionBy("token").orderBy(F.xxhash64("c"))
-    return lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).drop("place")
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared scratch folder and read back, which cuts their lineage."""
+    path = scratch_path(rows.sparkSession, "similar")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row of ``docs``."""
-    checkpoint_root(docs.sparkSession)
-    prefixes = document_prefixes(docs, shingle_ranks(docs))
-    documents = prefixes.drop("prefix").checkpoint()
-    filled = "n_shingles > 0 AND doc_id IS NOT NULL"
-    groups = (prefixes.where(filled).groupBy("prefix_key")
-              .agg(F.min("doc_id").alias("g"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")))
+    documents = stored(document_prefixes(docs, shingle_ranks(docs)))
+    filled = documents.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets are one class, named by its smallest document, and a group is named by its smallest class.
+    groups = filled.groupBy("prefix_key").agg(F.min("doc_id").alias("c"), F.first("n_shingles").alias("n"),
+                                              F.first("prefix").alias("prefix"))
+    shared = stored(shared_postings(groups))
     of_group = Window.partitionBy("prefix_key")
-    classes = (documents.where(filled).groupBy("set_key")
-               .agg(F.min("doc_id").alias("c"), F.first("prefix_key").alias("prefix_key"), F.first("n_shingles").alias("n"),
-                    F.first("sketch").alias("sketch"))
-               .withColumn("g", F.min("c").over(of_group)).withColumn("in_group", F.count("*").over(of_group)).checkpoint())
-    same_prefix = classes.where("in_group > 1").select(F.xxhash64("prefix_key").alias("token"), "n", F.lit(0).alias("pos"), "c")
-    lists = (shared_postings(groups).join(classes.select("g", "c"), "g").select("token", "n", "pos", "c")
-             .union(same_prefix).checkpoint())
-
-    links = known = docs.sparkSession.createDataFrame([], classes.select(F.col("c").alias("node"), F.col("c").alias("component")).schema)
-    for choose in (leaders, lambda rows: rows):
-        apart = open_lists(lists, known)
-        found = verified(pairs_between(choose(apart), apart), classes, docs)
-        if not found.isEmpty():
-            links = links.union(found)
-            known = components(links.toDF("a", "b"))
+    classes = stored(filled.groupBy("set_key", "prefix_key").agg(F.min("doc_id").alias("c"), F.first("n_shingles").alias("n"))
+                     .withColumn("g", F.min("c").over(of_group)).withColumn("in_group", F.count("*").over(of_group)))
+
+    links = verified(pairs_with_leaders(shared), documents, docs)
+    known = stored(components(links))
+    # From here on the lists have all classes of a group, and the classes of a group are a list, too.
+    members = classes.where("in_group > 1")
+    others = members.where("c <> g").select("c", "g")
+    lists = (shared.select("token", "c", "n", "pos")
+             .union(likely_in(shared, others.select("g"), "c").withColumnRenamed("c", "g").join(others, "g")
+                    .select("token", "c", "n", "pos"))
+             .union(members.select(F.xxhash64("prefix_key"), "c", "n", F.lit(0))))
+    for choose in (pairs_with_leaders, all_pairs):
+        lists = stored(open_lists(lists, known))
+        links = links.union(verified(choose(lists), documents, docs))
+        known = stored(components(links))
     class_of = classes.select("set_key", "c").join(known.withColumnRenamed("node", "c"), "c", "left")
     return (documents.join(class_of.select("set_key", F.coalesce("component", "c").alias("component_id")), "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.expr(filled), F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.expr("n_shingles > 0 AND doc_id IS NOT NULL"), F.col("component_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
