@@ -53,8 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up if it is missing.
 
     Uses ``spark.checkpoint.dir`` (or a directory already given to the
-    SparkContext).  Only when neither is set does it choose a folder under the
-    warehouse directory and register it with the SparkContext.
+    SparkContext).  When neither is set, a local session gets a folder under
+    the warehouse directory, registered with the SparkContext; on a cluster
+    that folder may be one machine's own disk, so this is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -62,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = os.path.join(_warehouse_dir(spark), "_checkpoints")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir().rstrip("/")
