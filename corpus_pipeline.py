@@ -37,8 +37,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the documents that are left, with digests of the ids and of the decoded text."""
-    return bpe.encoding_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids and decoded text of the documents that are left, with the number of ids and digests of both."""
+    return bpe.encoded_with_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -147,8 +147,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary, decoded string")
 
 
-def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """doc_id, n_tokens, and the SHA-256 of the ids and of the decoded text."""
+def encoded_with_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The rows of :func:`encode_documents` with n_tokens and the SHA-256 of the ids and of the decoded text."""
     return encode_documents(docs, tokenizer_file).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "*", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """doc_id, n_tokens, and the SHA-256 of the ids and of the decoded text."""
+    return encoded_with_digests(docs, tokenizer_file).drop("ids", "decoded")
