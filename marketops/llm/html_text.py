@@ -32,6 +32,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|select|svg|title|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(class|id|role|data-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# The words of names such as site-header, siteHeader and GDPRNotice.
+NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Elements that don't start a new block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -56,11 +58,11 @@ class Element:
     stop: bool = False
 
     def features(self) -> list[str]:
-        found = [f"tag {self.tag}", *(f"name {w}" for w in set(re.findall(r"[a-z]+", self.names.lower())))]
+        """Words of its names, and its tag together with the shape of its text, which are too closely tied to count apart."""
+        shape = ""
         if self.size:
-            found += ["links" if 2 * self.linked > self.size else "prose", "long" if self.size > 80 else "short"]
-            found += ["sentence"] if self.stop else []
-        return found
+            shape = f" {'links' if 2 * self.linked > self.size else 'prose'} {'long' if self.size > 80 else 'short'}{' sentence' * self.stop}"
+        return [f"tag {self.tag}{shape}", *(f"name {w}" for w in {w.lower() for w in NAME_WORDS.findall(self.names)})]
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
