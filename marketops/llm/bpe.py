@@ -33,9 +33,8 @@ from marketops.llm.lexicon import Lexicon, compile_lexicon
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Most words that the lexicon takes, and the share of a partition's pieces that makes a piece a candidate.  A piece
-#: with that share of the whole corpus has it in one partition at least, so none of those is missed.
-LEXICON_WORDS, LEAST_SHARE = 50_000, 1e-5
+#: Most words that the lexicon takes, and the characters of text after which a worker hands on its counts, to bound its memory.
+LEXICON_WORDS, COUNTED_CHARACTERS = 50_000, 1 << 24
 #: Pieces that a worker remembers before it starts over.
 REMEMBERED_PIECES = 300_000
 
@@ -76,19 +75,24 @@ class Merger:
 
 
 def frequent_pieces(docs: DataFrame, cut: Callable[[str], list] = PIECES.findall) -> list[bytes]:
-    """The most frequent pieces, as ``cut`` makes them, over all documents: at most ``LEXICON_WORDS``."""
+    """The most frequent pieces, as ``cut`` makes them, by exact counts over all documents: at most ``LEXICON_WORDS``, none seen only once."""
+
+    def packed(seen: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: Counter = Counter()
+        seen, held = Counter(), 0
         for batch in batches:
-            seen: Counter = Counter()
-            for text in batch.column(0):
-                seen.update(cut(text.as_py() or ""))
-            least = max(2, LEAST_SHARE * seen.total())
-            kept.update({piece: n for piece, n in seen.items() if n >= least})
-        yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.binary()), pa.array(kept.values(), pa.int64())], ["piece", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+            for value in batch.column(0):
+                text = value.as_py() or ""
+                seen.update(cut(text))
+                held += len(text)
+                if held >= COUNTED_CHARACTERS:
+                    yield packed(seen)
+                    seen, held = Counter(), 0
+        yield packed(seen)
+
+    counted = docs.select("text").mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1")
     return [bytes(r.piece) for r in counted.orderBy(F.desc("n"), "piece").limit(LEXICON_WORDS).collect()]
 
 
