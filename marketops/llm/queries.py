@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketops.llm import (bpe, decontaminate, exact_dedup, html_text, jaccard_join, secret_scan, token_files, toxicity,
-                           warc)
+from marketops.llm import (bpe, decontaminate, exact_dedup, html_text, jaccard_join, lm_score, secret_scan, token_files,
+                           toxicity, warc)
 from marketops.llm import token_counts as counting
 from marketops.session import scratch_path
 
@@ -69,3 +69,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in passages of benchmark items."""
     return decontaminate.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is, by an attention model and by word frequencies of the training documents."""
+    return lm_score.score_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
