@@ -11,6 +11,7 @@ produced by exploding an array of structs, with no shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,22 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: position, type, rows, missing values (NaN included) and exact distinct values."""
+    frames = []
+    for name, df in tables.items():
+        stats = df.agg(F.count("*").alias("rows"), *[
+            F.struct(F.count_if(_missing(df, c)).alias("nulls"),
+                     F.count_distinct(F.when(~_missing(df, c), F.col(f"`{c}`"))).alias("distinct_values")).alias(f"_{i}")
+            for i, c in enumerate(df.columns)])
+        rows = [F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("position"),
+                         F.lit(df.schema[c].dataType.simpleString()).alias("type"), F.col("rows"),
+                         F.col(f"_{i}.nulls").alias("nulls"), F.col(f"_{i}.distinct_values").alias("distinct_values"))
+                for i, c in enumerate(df.columns)]
+        frames.append(stats.select(F.lit(name).alias("table"), F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing values per column of each table, zeros included."""
     return profile_tables(tables).select("table", "column", "nulls")

@@ -156,3 +156,26 @@ def return_histogram(returns: DataFrame, bins: int = 100) -> DataFrame:
 def returns_of(series: DataFrame) -> DataFrame:
     """Series with daily returns, unless they are already there."""
     return series if "daily_return" in series.columns else with_daily_returns(series)
+
+
+#: Returns that differ by less than this, in decimals, count as equal when asking whether they vary.
+RETURN_DECIMALS = 12
+
+
+def market_exposure(returns: DataFrame) -> DataFrame:
+    """Beta and correlation of each symbol's daily returns with the mean return of all symbols.
+
+    The market has one row for each day; every symbol, itself included, counts the same.
+    """
+    market = returns.groupBy(TIME).agg(F.avg("daily_return").alias("market"))
+    own = F.col("daily_return")
+    both = returns.select(KEY, TIME, "daily_return").join(market, TIME)
+    market_then = F.when(own.isNotNull(), F.col("market"))
+
+    def varies(c):
+        return F.round(F.max(c) - F.min(c), RETURN_DECIMALS) > 0
+
+    return both.groupBy(KEY).agg(
+        F.count(own).alias("days"),
+        F.when(varies(market_then), F.covar_pop(own, market_then) / F.var_pop(market_then)).alias("beta"),
+        F.when(varies(market_then) & varies(own), F.corr(own, market_then)).alias("correlation"))

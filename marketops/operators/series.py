@@ -276,3 +276,22 @@ def repair_ohlc(bars: DataFrame) -> DataFrame:
     df = series_input(bars)
     return df.withColumns({"high": F.greatest("open", "high", "close"),
                            "low": F.least("open", "low", "close")}).select(*BAR_COLUMNS)
+
+
+def daily_bars_from_minutes(minutes: DataFrame) -> DataFrame:
+    """Daily bars of distinct minute bars, in the layout of the daily table.
+
+    A day opens with its first known open and closes with its last known close;
+    other missing values are left out, too.  ``adj_close`` is NULL.  Days are aggregated partially before
+    the shuffle, so a long series is spread over tasks.
+    """
+    known = series_input(minutes)
+
+    def when_known(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.col("minute"))
+
+    days = known.select(KEY, F.to_date(TIME).alias(TIME), F.col(TIME).alias("minute"), "open", "high", "low", "close", "volume")
+    return (days.groupBy(KEY, TIME)
+            .agg(F.min_by("open", when_known("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", when_known("close")).alias("close"), F.sum("volume").alias("volume"))
+            .withColumn("adj_close", F.lit(None).cast("double")).select(*BAR_COLUMNS))

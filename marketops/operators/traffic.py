@@ -34,6 +34,17 @@ def hourly_traffic(logs: DataFrame, ts: str = "timestamp") -> DataFrame:
             .orderBy(F.col("heure").asc_nulls_first()))
 
 
+def timed_traffic(clean_net: DataFrame, times: DataFrame) -> DataFrame:
+    """Lines and bytes sent per hour of ``seen_at``; lines without a time form one NULL hour.
+
+    Both tables grow with the traffic and ``log_id`` is spread evenly, so they
+    are joined by it in many tasks; hours are counted partially before the next shuffle.
+    """
+    timed = clean_net.select("log_id", "bytes_sent").join(times.select("log_id", "seen_at"), "log_id", "left")
+    return (timed.groupBy(hour_bucket("seen_at").alias("heure"))
+            .agg(F.count("*").alias("nb"), F.sum(F.col("bytes_sent").cast("decimal(20,0)")).cast("decimal(38,0)").alias("bytes_sent")))
+
+
 def payment_summary(clean_tx: DataFrame, mode: str = "payment_mode") -> DataFrame:
     """Count and total per payment mode, the total rounded to cents, half away from zero.
 

@@ -352,6 +352,22 @@ def return_risk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select(KEY, "return_risk_ratio")
 
 
+def market_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each symbol's daily returns follow those of all symbols together."""
+    return risk.market_exposure(returns_table(spark, data_dir))
+
+
+# ------------------------------------------------------------- minute bars
+
+def minutes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "minute_bars")
+
+
+def daily_bars_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars built from the one-minute bars, ready for every daily job."""
+    return ser.daily_bars_from_minutes(minutes_table(spark, data_dir))
+
+
 # ------------------------------------------------------- performance report
 
 def keyed_series(bars: DataFrame) -> DataFrame:
@@ -968,3 +984,17 @@ SELECT b.symbol, b.ts, b.close, d.daily_return_pct, l.log_return, c.cumulative_r
 FROM b JOIN d USING (symbol, ts) JOIN l USING (symbol, ts) JOIN c USING (symbol, ts) JOIN v USING (symbol, ts)
 JOIN s USING (symbol, ts) JOIN dd USING (symbol, ts)
 """
+
+MARKET_EXPOSURE_SQL = f"""
+WITH r AS (SELECT symbol, ts, daily_return AS r FROM ({DAILY_RETURNS_SQL})),
+m AS (SELECT symbol, r, CASE WHEN r IS NOT NULL THEN avg(r) OVER (PARTITION BY ts) END AS m FROM r)
+SELECT symbol, count(r) AS days, CASE WHEN max(m) - min(m) > 1e-12 THEN covar_pop(r, m) / var_pop(m) END AS beta,
+       CASE WHEN max(m) - min(m) > 1e-12 AND max(r) - min(r) > 1e-12 THEN corr(r, m) END AS correlation
+FROM m GROUP BY symbol
+"""
+
+DAILY_BARS_FROM_MINUTES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM minute_bars)
+SELECT symbol, ts::DATE AS day, arg_min(open, ts) FILTER (open IS NOT NULL), max(high), min(low),
+       arg_max(close, ts) FILTER (close IS NOT NULL), sum(volume), NULL FROM b GROUP BY 1, 2
+"""

@@ -8,19 +8,16 @@ a rerun overwrites it in place; reject sets are CSV folders with a header in
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketops.operators import cleaning, quality, traffic
-from marketops.session import warehouse_path
-from marketops.sources.readers import read_table
+from marketops.operators import cleaning, quality, sessions, traffic
+from marketops.session import scratch_path, warehouse_path
+from marketops.sources import fs
+from marketops.sources.readers import read_csv, read_table
 from marketops.sources.sinks import list_tables as stored_tables
 from marketops.sources.sinks import qualified, write_csv
 
-log = logging.getLogger(__name__)
-
 DATABASE = "marketops_lake"
 EXPORTS = ("network_logs", "app_logs", "client_accounts", "transactions")
 RAW_TABLES = ("network_logs", "app_logs", "client_accounts", "transactions", "bars")
@@ -221,7 +218,7 @@ class Lake:
         return write_csv(df, self.archive(name))
 
     def read_rejects(self, name: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.option("header", True).schema(like.schema).csv(self.archive(name))
+        return read_csv(self.spark, self.archive(name), like.schema)
 
     def view(self, name: str, sql: str) -> str:
         full = self.name(name)
@@ -230,17 +227,23 @@ class Lake:
 
 
 def ingest_network_logs(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Typed read of the network export; clean rows to ``network_log``, rejects to two archives."""
+    """Typed read of the network export; clean rows to ``network_log``, rejects to two archives.
+
+    The rejects, a small share of the export, are tagged and stored in one
+    pass; both archives and the archive ``reject_counts`` are written from them.
+    """
     lake = lake or Lake(spark)
     raw = _raw(spark, data_dir, "network_logs")
-    rules = cleaning.network_rules()
     lake.save(cleaning.keep_valid(raw, cleaning.network_keep()), "network_log", order_by=("log_id",))
-    lake.write_rejects(cleaning.reject_set(raw, rules["port"]), "archive_ports")
-    lake.write_rejects(cleaning.reject_set(raw, rules["bytes"]), "archive_bytes")
-    # The reject sets are a small share of the export; counting what was written
-    # avoids another scan of the raw lines.
-    log.info("network rejects: port %d, bytes %d", lake.read_rejects("archive_ports", raw).count(),
-             lake.read_rejects("archive_bytes", raw).count())
+    staged = scratch_path(spark, "network-rejects")
+    cleaning.tag_rejects(raw, cleaning.network_rules()).write.parquet(staged)
+    rejects = spark.read.parquet(staged)
+    archives = {"archive_ports": "port", "archive_bytes": "bytes"}
+    for archive, rule in archives.items():
+        lake.write_rejects(rejects.where(F.col("rule") == rule).drop("rule"), archive)
+    counts = rejects.agg(*[F.count_if(F.col("rule") == rule).alias(archive) for archive, rule in archives.items()])
+    lake.write_rejects(counts.unpivot([], list(archives), "reject_set", "rows"), "reject_counts")
+    fs.delete_dir(spark, staged)
     return lake.table("network_log")
 
 
@@ -277,6 +280,7 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].union(parts[1])
 
 
+REPORT_TABLES = ("heatmap_cells", "source_profile", "source_ranges", "source_domains")
 KPI_TABLES = ("kpi_top_users", "kpi_trafic_heure", "kpi_top_ip", "kpi_top_ports", "kpi_paiements")
 
 
@@ -334,7 +338,8 @@ def datalake_build(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 
     Also stores the source profile (``source_profile``, ``source_ranges``,
     ``source_domains``) and the heatmap cells (``heatmap_cells``) next to them.
-    Returns one row per table, reject set, view and KPI table with its row count.
+    Returns one row per table, reject set, view, KPI table and report table with its row count.
+    The exports may be Parquet or CSV files.
     """
     lake = lake or Lake(spark)
     lake.save(quality.profile_tables(raw_tables(spark, data_dir, EXPORTS)), "source_profile")
@@ -357,10 +362,26 @@ def datalake_build(spark: SparkSession, data_dir: str, lake: Lake | None = None)
                ("archive_montants", "reject", lake.read_rejects("archive_montants", transactions))]
     objects += [(v, "view", spark.table(lake.name(v))) for v in VIEWS]
     objects += [(t, "kpi", lake.table(t)) for t in KPI_TABLES]
+    objects += [(t, "report", lake.table(t)) for t in REPORT_TABLES]
     return object_counts([(name, kind) for name, kind, _ in objects], [df for _, _, df in objects],
                          ("object", "kind"))
 
 
+def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What arrived in the exports: type, rows, missing and distinct values of every column."""
+    return quality.column_contents(raw_tables(spark, data_dir, EXPORTS))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of every user in the application log, with length, lines and failures."""
+    return sessions.user_sessions(clean_app_logs(spark, data_dir))
+
+
+def network_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid network lines and bytes sent per calendar hour of the lines' own event times."""
+    return traffic.timed_traffic(clean_network(spark, data_dir), _raw(spark, data_dir, "network_times"))
+
+
 # ------------------------------------------ result SQL statements (DuckDB)
 # Plain SQL statements of what the jobs above return, over the raw exports,
 # used by the tests as an independent second computation.
@@ -523,4 +544,24 @@ UNION ALL SELECT 'kpi_trafic_heure', 'kpi', count(*) FROM ({HOURLY_TRAFFIC_SQL})
 UNION ALL SELECT 'kpi_top_ip', 'kpi', count(*) FROM ({TOP_SOURCE_IPS_SQL})
 UNION ALL SELECT 'kpi_top_ports', 'kpi', count(*) FROM ({TOP_PORTS_SQL})
 UNION ALL SELECT 'kpi_paiements', 'kpi', count(*) FROM ({PAYMENT_SUMMARY_SQL})
+UNION ALL SELECT 'heatmap_cells', 'report', count(*) FROM ({TRAFFIC_HEATMAP_SQL})
+UNION ALL SELECT 'source_profile', 'report', count(*) FROM ({TABLE_PROFILE_SQL}) WHERE "table" <> 'bars'
+UNION ALL SELECT 'source_ranges', 'report', count(*) FROM ({VALUE_RANGES_SQL})
+UNION ALL SELECT 'source_domains', 'report', count(*) FROM ({DISTINCT_VALUES_SQL})
+"""
+
+USER_SESSIONS_SQL = """
+WITH lines AS (SELECT DISTINCT log_id, user_id, strptime(timestamp, '%Y-%m-%d %H:%M:%S') AS t, status FROM app_logs
+               WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+marked AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > INTERVAL 30 MINUTE, true) AS starts FROM lines),
+numbered AS (SELECT *, count_if(starts) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM
+             (SELECT user_id, t, status, starts FROM marked ORDER BY user_id, t, starts DESC))
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS events, count(*) FILTER (status = 'failure') AS failures
+FROM (SELECT user_id, t, status, max(session) OVER (PARTITION BY user_id, t) AS session FROM numbered) GROUP BY user_id, session
+"""
+
+NETWORK_HOURLY_TRAFFIC_SQL = """
+SELECT strftime(seen_at, '%Y-%m-%d %H') AS heure, count(*) AS nb, sum(bytes_sent) AS bytes_sent
+FROM network_logs LEFT JOIN network_times USING (log_id)
+WHERE port BETWEEN 0 AND 65535 AND bytes_sent >= 0 GROUP BY 1
 """

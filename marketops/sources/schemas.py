@@ -1,9 +1,9 @@
-"""Declared schemas of the five raw inputs, with column names as delivered."""
+"""Declared schemas of the raw inputs, with column names as delivered."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+                               StructType, TimestampNTZType)
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
@@ -26,12 +26,19 @@ BARS = _schema(("symbol", StringType()), ("ts", DateType()), ("open", DoubleType
                ("high", DoubleType()), ("low", DoubleType()), ("close", DoubleType()),
                ("volume", LongType()), ("adj_close", DoubleType()))
 
+NETWORK_TIMES = _schema(("log_id", LongType()), ("seen_at", TimestampNTZType()))
+
+MINUTE_BARS = _schema(("symbol", StringType()), ("ts", TimestampNTZType()), ("open", DoubleType()),
+                      ("high", DoubleType()), ("low", DoubleType()), ("close", DoubleType()), ("volume", LongType()))
+
 SCHEMAS: dict[str, StructType] = {
     "network_logs": NETWORK_LOGS,
     "app_logs": APP_LOGS,
     "client_accounts": CLIENT_ACCOUNTS,
     "transactions": TRANSACTIONS,
     "bars": BARS,
+    "network_times": NETWORK_TIMES,
+    "minute_bars": MINUTE_BARS,
 }
 
 BAR_COLUMNS = [f.name for f in BARS.fields]

@@ -1,81 +1,26 @@
-"""Writing clean tables, keyed layouts, reject sets and views.
-
-Tables go through the session catalog as Parquet.  A layout "for access by" a
-key is expressed the Spark way: bucketing (hash-partitioned, sorted files) for
-id keys, so later aggregations and joins on that key need no shuffle, and
-directory partitioning for a derived day, so date filters prune files.
-"""
+"""Writing reject sets as CSV and naming stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from marketops.sources.readers import CSV_FORMAT
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Overwrite a CSV folder with a header line; an empty frame still gets its header.
 
-    Text is written exactly: leading and trailing blanks are kept.
+    Text is written exactly, blanks, quotes and line breaks included; NULL is
+    an empty field and empty text is ``""``.
     """
-    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    df.write.mode("overwrite").options(**CSV_FORMAT, header=True).csv(path)
     return path
 
 
-def read_written_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read back a CSV written by :func:`write_csv` with the schema of ``like``."""
-    return spark.read.option("header", True).schema(like.schema).csv(path)
-
-
 def qualified(database: str | None, name: str) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 
 
-def ensure_database(spark: SparkSession, database: str | None) -> None:
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-
-
-def save_table(df: DataFrame, name: str, database: str | None = None) -> str:
-    """Replace stored table ``name`` with the rows of ``df``."""
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    full = qualified(database, name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return full
-
-
-def save_keyed_table(df: DataFrame, name: str, key: str, database: str | None = None,
-                     buckets: int = 16, by_day_of: str | None = None) -> str:
-    """Replace a stored table laid out for access by ``key``.
-
-    ``by_day_of`` names a timestamp column: the table is then partitioned by its
-    calendar day (an added ``day`` column).  Otherwise the table is bucketed and
-    sorted by ``key`` into ``buckets`` files per write.
-    """
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    full = qualified(database, name)
-    writer = df.write.mode("overwrite").format("parquet")
-    if by_day_of:
-        df = df.withColumn("day", F.to_date(F.col(by_day_of)))
-        writer = df.write.mode("overwrite").format("parquet").partitionBy("day")
-    else:
-        writer = writer.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(full)
-    return full
-
-
-def create_view(spark: SparkSession, name: str, sql: str, database: str | None = None,
-                replace: bool = False) -> str:
-    """Define a stored view over stored tables; an existing view is kept unless ``replace``."""
-    ensure_database(spark, database)
-    full = qualified(database, name)
-    verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
-    spark.sql(f"{verb} {full} AS {sql}")
-    return full
-
-
 def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
     """Names of the stored tables of a database, leaving out views and temporary objects."""
     tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("network_logs", "app_logs", "client_accounts", "transactions", "bars")
+TABLES = ("network_logs", "app_logs", "client_accounts", "transactions", "bars", "network_times", "minute_bars")
 
 
 def duck(sql: str, data_dir: str) -> list[tuple]:

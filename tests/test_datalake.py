@@ -18,7 +18,8 @@ def test_datalake_build_twice_gives_the_same_objects(spark):
     objects = {r[0]: (r[1], r[2]) for r in first}
     assert set(objects) == {"logs", "network_log", "client", "transactions", "archive_ports", "archive_bytes",
                             "archive_montants", "vue_top_users", "vue_top_ip", "vue_trafic_heure",
-                            "kpi_top_users", "kpi_trafic_heure", "kpi_top_ip", "kpi_top_ports", "kpi_paiements"}
+                            "kpi_top_users", "kpi_trafic_heure", "kpi_top_ip", "kpi_top_ports", "kpi_paiements",
+                            "heatmap_cells", "source_profile", "source_ranges", "source_domains"}
     raw_logs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "app_logs.parquet")).count()
     assert objects["logs"] == ("table", raw_logs)
     assert objects["vue_trafic_heure"][1] == objects["kpi_trafic_heure"][1]
@@ -56,3 +57,11 @@ def test_views_are_kept_when_they_exist(spark):
     assert {"vue_top_users", "vue_top_ip", "vue_trafic_heure"} <= names
     from marketops.sources.sinks import list_tables
     assert "vue_top_ip" not in list_tables(spark, "lake_views")
+
+
+def test_reject_counts_are_stored_next_to_the_archives(spark):
+    lake = operations.Lake(spark, database="lake_counts", root=tempfile.mkdtemp(prefix="lake-"))
+    operations.ingest_network_logs(spark, data_dir("sf0.001"), lake)
+    counted = operations.reject_counts(spark, data_dir("sf0.001")).where("reject_set <> 'archive_montants'")
+    like = spark.createDataFrame([], "reject_set string, rows long")
+    assert sorted(lake.read_rejects("reject_counts", like).collect()) == sorted(counted.collect())
