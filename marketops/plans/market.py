@@ -19,6 +19,8 @@ from marketops.operators import indicators as ind
 from marketops.operators import risk
 from marketops.operators import scoring
 from marketops.operators import series as ser
+from marketops.operators import trades
+from marketops.operators.blocks import with_blocked_indicators
 from marketops.sources.readers import load_bars as load_bar_range
 from marketops.sources.readers import read_table
 from marketops.sources.schemas import BAR_COLUMNS
@@ -368,6 +370,12 @@ def daily_bars_from_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ser.daily_bars_from_minutes(minutes_table(spark, data_dir))
 
 
+def intraday_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade that the indicator votes on one-minute bars would have made, with its return."""
+    series = ser.series_input(minutes_table(spark, data_dir))
+    return trades.signal_trades(scoring.with_signal_strength(with_blocked_indicators(series)))
+
+
 # ------------------------------------------------------- performance report
 
 def keyed_series(bars: DataFrame) -> DataFrame:
