@@ -11,6 +11,7 @@ numpy node arrays (see :mod:`marketops.operators.forest_eval`).
 from __future__ import annotations
 
 import sys
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
@@ -157,9 +158,11 @@ def forecast_state(series: DataFrame) -> DataFrame:
         F.array().cast("array<double>").alias("preds"))
 
 
-def _mean_of_last(arr: Column, n: int) -> Column:
-    tail = F.slice(arr, -n, n)
-    return F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x) / F.lit(float(n))
+def labelled_state(series: DataFrame) -> DataFrame:
+    """One row per symbol with a labelled row: the day and the features of its last one."""
+    last = training_set(series).groupBy(KEY).agg(F.max_by(F.struct(TIME, *FEATURES), TIME).alias("_last"))
+    return last.select(KEY, F.col(f"_last.{TIME}").alias("anchor"), F.array("_last.close").alias("closes"),
+                       *[F.col(f"_last.{c}").alias(c) for c in FEATURES])
 
 
 def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tuple[float, float]],
@@ -170,6 +173,7 @@ def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tupl
 
     ``mode="rotate"`` instead shifts the seven feature values left by one and
     puts the prediction last (a feature-rotation update, kept for comparison).
+    It starts from each symbol's last labelled row, not from its last bar.
 
     All steps of all symbols run in one ``mapInPandas`` pass: each task holds
     the broadcast node arrays of the forest and advances the state rows of its
@@ -202,7 +206,7 @@ def recursive_forecast(model: RandomForestRegressionModel, stats: dict[str, tupl
                 closes = np.concatenate([closes[:, 1:], p[:, None]], axis=1)
             yield pd.DataFrame({KEY: pdf[KEY], "anchor": pdf["anchor"], "preds": list(preds)})
 
-    state = forecast_state(series)
+    state = labelled_state(series) if mode == "rotate" else forecast_state(series)
     out = state.mapInPandas(advance, schema=f"{KEY} string, anchor date, preds array<double>")
     days = weekdays_after(F.col("anchor"), steps)
     return out.select(KEY, F.inline(F.arrays_zip(F.sequence(F.lit(1), F.lit(steps)).alias("step"),
@@ -226,3 +230,27 @@ def naive_forecast_metrics(series: DataFrame) -> DataFrame:
     return (df.groupBy(KEY).agg(F.count(e).alias("n"), F.avg(F.abs(e)).alias("mae"),
                                 F.avg(e * e).alias("_mse"))
             .select(KEY, "n", "mae", F.sqrt("_mse").alias("rmse")))
+
+
+def year_forecast_errors(rows: DataFrame, year: int, fit=fit_forest) -> tuple:
+    """Errors of a forest fitted on the labelled rows before ``year`` over the rows of that year.
+
+    Scaling, too, knows only the earlier rows.  Returns year, training rows, test rows, mae and rmse of the
+    forest, and mae and rmse of taking the row's own close.
+    """
+    train, test = rows.where(F.year(TIME) < year), rows.where(F.year(TIME) == year)
+    stats = scale_stats(train)
+    scored = predict(fit(standardize(train, stats)), standardize(test, stats))
+    found, naive = F.col("prediction") - F.col("label"), F.col("close") - F.col("label")
+    errors = scored.agg(F.count("*"), *[f for e in (found, naive) for f in (F.avg(F.abs(e)), F.sqrt(F.avg(e * e)))]).first()
+    return year, train.count(), *errors
+
+
+def walk_forward(rows: DataFrame, fit=fit_forest, parallelism: int = 4) -> list[tuple]:
+    """:func:`year_forecast_errors` of every year that has labelled rows in an earlier one.
+
+    The fits are independent, so a few of them run side by side.
+    """
+    years = sorted(r[0] for r in rows.select(F.year(TIME)).distinct().collect())  # one value for each year
+    with ThreadPool(parallelism) as pool:
+        return pool.map(lambda year: year_forecast_errors(rows, year, fit), years[1:])

@@ -21,6 +21,7 @@ from marketops.operators import scoring
 from marketops.operators import series as ser
 from marketops.operators import trades
 from marketops.operators.blocks import with_blocked_indicators
+from marketops.plans.operations import Lake
 from marketops.sources.readers import load_bars as load_bar_range
 from marketops.sources.readers import read_table
 from marketops.sources.schemas import BAR_COLUMNS
@@ -395,7 +396,7 @@ def performance_figures(series: DataFrame) -> DataFrame:
     compounded growth, first and last close, count, mean and squared
     deviations of the returns, deepest drawdown, the last bar, and (when the
     input carries ``_copies``) quality counts.  A second aggregate merges the
-    partials per symbol (deviations by the parallel-variance rule), so the
+    partials per symbol (deviations from sums of squares), so the
     whole report is one scan, one window stage and two small aggregates.
     """
     df = ser.with_daily_returns(series)
@@ -476,9 +477,22 @@ REPORT_COLUMNS = [KEY, "total_return_pct", "cagr_pct", "mean_annual_return_pct",
                   "confidence"]
 
 
-def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol performance and risk report with quality counts, score and verdict."""
+REPORTS = "marketops_reports"
+
+
+def performance_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Per-symbol performance and risk report with quality counts, score and verdict.
+
+    The details behind it are stored as tables: ``series_features`` (per-bar
+    columns), ``annual_returns`` and ``kpi_scorecard``.
+    """
+    lake = lake or Lake(spark, REPORTS)
     figures = performance_figures(keyed_series(bars_table(spark, data_dir)))
+    lake.save(figures.select([c for c in figures.columns if not c.startswith("_")]), "performance_figures")
+    figures = lake.table("performance_figures")
+    lake.save(series_features(spark, data_dir), "series_features", order_by=(KEY, TIME))
+    lake.save(annual_returns(spark, data_dir), "annual_returns")
+    lake.save(scoring.kpi_scorecard(figures), "kpi_scorecard")
     return figures.select(*REPORT_COLUMNS, "null_values", "repeated_bars", "ohlc_violations")
 
 

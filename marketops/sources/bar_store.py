@@ -1,6 +1,6 @@
-"""A stored daily-bar table keyed by (symbol, ts), maintained by idempotent merges.
+"""A stored table keyed by (symbol, ts), such as daily bars, maintained by idempotent merges.
 
-Bars are kept in hash buckets of the symbol.  Every merge writes the buckets
+Rows are kept in hash buckets of the symbol.  Every merge writes the buckets
 that its batch touches to a new folder and leaves the older ones alone; a
 bucket's current rows are in the newest finished merge that has it.  A merge
 that stops half-way therefore changes nothing, and merging the same batch
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketops.sources import fs
-from marketops.sources.schemas import BAR_COLUMNS, BARS
+from marketops.sources.schemas import BARS
 
 KEY_COLUMNS = ["symbol", "ts"]
 
@@ -24,10 +25,11 @@ def bucket_of(symbol_col, buckets: int):
 
 
 class BarStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, schema: StructType = BARS):
         self.spark = spark
         self.root = root
         self.buckets = buckets
+        self.schema = schema
         self._written: list[str] = []
 
     def _merges(self) -> list[str]:
@@ -41,12 +43,12 @@ class BarStore:
                 for part in fs.child_dirs(self.spark, f"{self.root}/{merge}") if part.startswith("part=")}
 
     def _read(self, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(BARS).parquet(*paths) if paths else self.spark.createDataFrame([], BARS)
+        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
         return rows.withColumn("part", bucket_of(F.col("symbol"), self.buckets))
 
     def read(self) -> DataFrame:
-        """The stored bars, one row per (symbol, ts)."""
-        return self._read(list(self._current().values())).select(*BAR_COLUMNS)
+        """The stored rows, one per (symbol, ts)."""
+        return self._read(list(self._current().values())).select(*self.schema.fieldNames())
 
     def read_parts(self, parts: list[int]) -> DataFrame:
         """Stored rows of the given buckets, with their bucket column."""
@@ -54,7 +56,7 @@ class BarStore:
 
     def merge(self, batch: DataFrame) -> list[int]:
         """Insert new keys and replace stored rows of keys the batch holds; returns the buckets touched."""
-        incoming = (batch.select(*BAR_COLUMNS).dropDuplicates(KEY_COLUMNS)
+        incoming = (batch.select(*self.schema.fieldNames()).dropDuplicates(KEY_COLUMNS)
                     .withColumn("part", bucket_of(F.col("symbol"), self.buckets)))
         # At most `buckets` values, so collecting them is bounded.
         touched = sorted(r[0] for r in incoming.select("part").distinct().collect())
@@ -63,7 +65,7 @@ class BarStore:
         kept = self.read_parts(touched).join(incoming.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
         merges = fs.child_dirs(self.spark, self.root)
         name = f"merge={max([int(d[6:]) for d in merges if d.startswith('merge=')], default=0) + 1:012d}"
-        (kept.select(*BAR_COLUMNS, "part").unionByName(incoming).hint("rebalance", "part")
+        (kept.select(*self.schema.fieldNames(), "part").unionByName(incoming).hint("rebalance", "part")
          .write.partitionBy("part").parquet(f"{self.root}/{name}"))
         self._written.append(name)
         self._drop_replaced()
@@ -76,9 +78,3 @@ class BarStore:
             fs.delete_dir(self.spark, f"{self.root}/{name}")
             self._written.remove(name)
 
-
-def upsert_bars(spark: SparkSession, root: str, batch: DataFrame, buckets: int = 16) -> DataFrame:
-    """Merge ``batch`` into the bar store at ``root`` and return the stored table."""
-    store = BarStore(spark, root, buckets)
-    store.merge(batch)
-    return store.read()

@@ -20,7 +20,7 @@ from marketops.operators import cleaning
 from marketops.operators import series as ser
 from marketops.session import checkpoint_root, scratch_path
 from marketops.sources import fs
-from marketops.sources.bar_store import BarStore, bucket_of
+from marketops.sources.bar_store import BarStore
 from marketops.sources.readers import table_path
 from marketops.sources.schemas import APP_LOGS, BARS, NETWORK_LOGS, TRANSACTIONS
 from marketops.streaming.common import BatchFolders, Versions, read_stream, run, start
@@ -141,7 +141,7 @@ def top_source_ips_result(spark: SparkSession, out: str) -> DataFrame:
 
 SIGNALS = StructType([StructField("symbol", StringType()), StructField("ts", DateType()),
                       StructField("sma50", DoubleType()), StructField("sma200", DoubleType()),
-                      StructField("signal", IntegerType()), StructField("part", IntegerType())])
+                      StructField("signal", IntegerType())])
 
 
 def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int = 16,
@@ -150,41 +150,27 @@ def bar_signals_stream(spark: SparkSession, source: str, out: str, buckets: int
     """Moving averages and crossover signals kept exact while bars arrive, late ones included.
 
     Each micro-batch is merged into a bar store keyed by (symbol, ts).  Only
-    the symbols present in the batch are recomputed, from their stored series;
-    the other symbols of the touched buckets keep their stored signals, and
-    each touched bucket of the signal table is replaced by the union.  A late
-    bar therefore revises every later value of its symbol, and a repeated bar
-    changes nothing.
+    the symbols present in the batch are recomputed, from their stored series,
+    and merged into a second store of the signals.  A late bar therefore
+    revises every later value of its symbol, and a repeated bar changes
+    nothing.  Both merges count only once they are finished, so after a stop the
+    repeated batch finds all stored rows in place.
     """
     store = BarStore(spark, f"{out}/bars", buckets)
-    signals_root = f"{out}/signals"
+    signals = BarStore(spark, f"{out}/signals", buckets, SIGNALS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.merge(batch)
-        if not touched:
-            return
-        changed = batch.select("symbol").distinct()
-        bars = store.read_parts(touched).join(changed, "symbol", "left_semi").drop("part")
-        flags = ser.with_crossover(ser.with_moving_averages(ser.series_input(bars), (50, 200)))
-        fresh = flags.select("symbol", "ts", "sma50", "sma200", "signal",
-                             bucket_of(F.col("symbol"), buckets).alias("part"))
-        if fs.child_dirs(spark, signals_root):
-            stored = spark.read.schema(SIGNALS).parquet(signals_root).where(F.col("part").isin(touched))
-            fresh = stored.join(changed, "symbol", "left_anti").unionByName(fresh)
-            # The stored signals are read from the folders about to be replaced.
-            checkpoint_root(spark)
-            fresh = fresh.checkpoint(eager=True)
-        (fresh.hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(signals_root))
+        if touched:
+            bars = store.read_parts(touched).join(batch.select("symbol").distinct(), "symbol", "left_semi").drop("part")
+            signals.merge(ser.with_crossover(ser.with_moving_averages(ser.series_input(bars), (50, 200))))
 
     stream = read_stream(spark, source, BARS, max_files_per_trigger)
     return run(start(stream, handle, f"{out}/_checkpoint", available_now=available_now), until_done)
 
 
 def bar_signals_result(spark: SparkSession, out: str) -> DataFrame:
-    if not fs.child_dirs(spark, f"{out}/signals"):
-        return spark.createDataFrame([], SIGNALS).drop("part")
-    return spark.read.schema(SIGNALS).parquet(f"{out}/signals").drop("part")
+    return BarStore(spark, f"{out}/signals", schema=SIGNALS).read()
 
 
 # ------------------------------------------------- jobs over a data folder

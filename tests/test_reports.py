@@ -131,3 +131,15 @@ def test_approximate_percentiles_within_rank_error(spark):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
         assert r["p05"] <= r["p50"] <= r["p95"]
+
+
+def test_performance_report_stores_its_details(spark):
+    import tempfile
+
+    from marketops.plans.operations import Lake
+    lake = Lake(spark, "reports_test", tempfile.mkdtemp(prefix="lake-"))
+    folder = data_dir("sf0.001")
+    report = market.performance_report(spark, folder, lake)
+    assert lake.table("kpi_scorecard").count() == 13 * report.count()
+    for name, job in (("series_features", market.series_features), ("annual_returns", market.annual_returns)):
+        assert lake.table(name).count() == job(spark, folder).count()

@@ -102,3 +102,15 @@ def test_running_query_picks_up_files_as_they_land(spark):
     finally:
         query.stop()
     assert same(jobs.hourly_traffic_result(spark, out), operations.hourly_traffic(spark, data_dir(SCALE)))
+
+
+def test_a_stop_while_signals_are_written_loses_nothing(spark):
+    """A merge of signals that broke off leaves a folder without its end mark, which readers and later merges pass over."""
+    source, out = os.path.join(data_dir("sf0.001"), "bars.parquet"), tempfile.mkdtemp(prefix="signals-")
+    jobs.bar_signals_stream(spark, source, out)
+    before = jobs.bar_signals_result(spark, out)
+    broken = f"{out}/signals/merge={999:012d}/part=0"
+    os.makedirs(broken)
+    assert same(jobs.bar_signals_result(spark, out), before)
+    jobs.bar_signals_stream(spark, source, out)
+    assert same(jobs.bar_signals_result(spark, out), market.sma_crossover_flags(spark, data_dir("sf0.001")))
