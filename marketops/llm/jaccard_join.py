@@ -12,8 +12,8 @@ two linked sets share a shingle within their first ``n - ceil(0.75 n) + 1``.
    intersected exactly.
 
 The result is connected components, so not every pair has to be formed.  The
-members of each list (groups that share a shingle) are first compared with one
-of them, twice.  The pairs still in different components after that are all
+members of each list (groups that share a shingle) are first compared with a
+leader, in a few turns.  The pairs still in different components after that are all
 compared, which makes the components exact, while a large family of near
 copies costs a few comparisons for each of its members.
 
@@ -24,6 +24,7 @@ one shingle; rows that repeat a ``doc_id`` are separate texts of one document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,8 +40,14 @@ from marketops.session import scratch_path
 WORDS_PER_SHINGLE = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
-#: Shingles are ranked by the count of the hash bucket that they fall in.
-RANK_BITS = 16
+#: Shingles are ranked by the count of the hash bucket that they fall in.  There is
+#: a bucket for every few shingles of the corpus, within these powers of two.
+LEAST_RANK_BITS, MOST_RANK_BITS = 16, 26
+BYTES_PER_BUCKET = 64
+#: Buckets whose counts are sent and added up together.
+RANK_CHUNK = 1 << 14
+#: Turns in which every document is compared with one leader, before all remaining pairs are.
+LEADER_TURNS = 3
 #: Bits of the filter that tells which documents have a candidate partner.
 FILTER_BITS = 23
 #: The hash of a word is a polynomial in this odd number over the values of its bytes, modulo 2 ** 64.
@@ -97,26 +104,56 @@ def prefix_length(n: int) -> int:
     return n - (n * SIMILARITY + 99) // 100 + 1
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, pending = np.zeros(1 << RANK_BITS, np.int64), []
-    for batch in batches:
-        for text in batch.column(0):
-            pending.append((shingle_set(text.as_py()) >> np.uint64(64 - RANK_BITS)).astype(np.int64))
-            if sum(map(len, pending)) > 1 << 20:
-                total += np.bincount(np.concatenate(pending), minlength=len(total))
-                pending.clear()
-    if pending:
-        total += np.bincount(np.concatenate(pending), minlength=len(total))
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
+def bucket_of(shingles: np.ndarray, ranks: np.ndarray | int) -> np.ndarray:
+    """The bucket of each shingle in a table of ranks (or of this many buckets)."""
+    size = ranks if isinstance(ranks, int) else len(ranks)
+    return (shingles >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
 
 def shingle_ranks(docs: DataFrame) -> np.ndarray:
-    """Occurrences over all documents per hash bucket: a table of fixed size that orders shingles by rarity."""
-    counts = (docs.select("text").mapInArrow(_count_buckets, "bucket int, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    ranks = np.zeros(1 << RANK_BITS, np.int64)
-    ranks[counts["bucket"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    """How common the shingles of each hash bucket are over all documents, in steps of about a tenth.
+
+    Every task sends its counts as dense, compressed chunks of bytes, and chunks
+    are added up side by side, so the table costs little more than a byte a bucket.
+    """
+    text_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    size = 1 << min(max((text_bytes // BYTES_PER_BUCKET).bit_length(), LEAST_RANK_BITS), MOST_RANK_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, pending, held = np.zeros(size, np.uint8), [], 0
+
+        def add() -> None:
+            used, n = np.unique(np.concatenate(pending), return_counts=True)
+            total[used] = np.minimum(total[used] + n, 255)  # beyond that, a shingle is common in any case
+            pending.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                pending.append(bucket_of(shingle_set(text.as_py()), size))
+                held += len(pending[-1]) + 1
+                if held > 1 << 20:
+                    add()
+                    held = 0
+        if pending:
+            add()
+        for at in range(0, size, RANK_CHUNK):
+            part = total[at:at + RANK_CHUNK]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([zlib.compress(part.tobytes(), 1)], pa.binary())], ["at", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
+                found[at] = found.get(at, 0) + part.astype(np.int64)
+        for at, total in found.items():
+            steps = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([zlib.compress(steps.tobytes(), 1)], pa.binary())], ["at", "steps"])
+
+    ranks = np.zeros(size, np.uint8)
+    for r in docs.select("text").mapInArrow(count, "at long, counts binary").repartition("at").mapInArrow(add_up, "at long, steps binary").collect():
+        ranks[r.at:r.at + RANK_CHUNK] = np.frombuffer(zlib.decompress(r.steps), np.uint8)  # at most 64 MB in all
     return ranks
 
 
@@ -128,13 +165,16 @@ def document_prefixes(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
     It has two to four bits for each shingle, a power of two in all.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for batch in batches:
             sizes, set_keys, prefix_keys, firsts, sketches = [], [], [], [], []
             for text in batch.column(1):
                 found = shingle_set(text.as_py())
                 size = len(found)
-                rank = ranks[(found >> np.uint64(64 - RANK_BITS)).astype(np.int64)]
+                rank = table[bucket_of(found, table)]
                 first = found[np.lexsort((found, rank))[:prefix_length(size) if size else 0]].view(np.int64)
                 sizes.append(size)
                 set_keys.append(xxhash.xxh3_128_digest(found.tobytes()))
@@ -194,14 +234,14 @@ def shared_postings(groups: DataFrame) -> DataFrame:
 
 
 def pairs_with_leaders(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each class and the leader of every list it is in, if they may link.
+    """Pairs (a, b) of each class and the first leader, by hash, that it may link with in any of its lists.
 
-    Lists with common members tend to have the same leader, and there is at
-    most one pair for each posting, however long a list is.
+    Copies of one text share most of their lists, so they tend to choose the
+    same leader, and there is one pair at most for each class.
     """
     return (lists.where("c <> leader.c")
             .where(_may_link(F.col("n"), F.col("leader.n"), F.col("pos"), F.col("leader.pos")))
-            .select(F.col("c").alias("a"), F.col("leader.c").alias("b")).distinct())
+            .groupBy(F.col("c").alias("a")).agg(F.min("leader").alias("leader")).select("a", F.col("leader.c").alias("b")))
 
 
 def likely_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -253,18 +293,30 @@ def verified(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFra
                   .where(f"100 * common >= {SIMILARITY} * (total - common)").select("a", "b"))
 
 
-def open_lists(lists: DataFrame, known: DataFrame) -> DataFrame:
+def open_lists(lists: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     """The rows of ``lists`` with their component so far and a new leader, without the lists that one component covers."""
     whole_list = Window.partitionBy("token")
     placed = (lists.select("token", "c", "n", "pos").join(known.withColumnRenamed("node", "c"), "c", "left")
               .withColumn("component", F.coalesce("component", "c")))
-    return (_with_leader(placed, 1)
+    return (_with_leader(placed, turn)
             .withColumn("low", F.min("component").over(whole_list)).withColumn("high", F.max("component").over(whole_list))
             .where("low < high").drop("low", "high"))
 
 
+def merged(lists: DataFrame) -> DataFrame:
+    """``lists`` with one list in place of all that have the same members, such as those of a common passage.
+
+    Each member keeps its first position, which rules out no pair that one of the lists allows.
+    """
+    members = lists.groupBy("token").agg(*[F.bit_xor(F.xxhash64("c", F.lit(i))).alias(f"sign_{i}") for i in (1, 2)])
+    return (lists.join(members, "token").groupBy("sign_1", "sign_2", "c")
+            .agg(F.min("pos").alias("pos"), F.first("n").alias("n"), F.first("component").alias("component"))
+            .select(F.xxhash64("sign_1", "sign_2").alias("token"), "c", "n", "pos", "component"))
+
+
 def all_pairs(lists: DataFrame) -> DataFrame:
     """Pairs (a, b) of classes that share a list, lie in different components and may link."""
+    lists = stored(merged(lists))
     one, other = (lists.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("c", "n", "pos", "component")])
                   for side in "xy")
     return (one.join(other, "token").where("c_x < c_y AND component_x <> component_y")
@@ -300,8 +352,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
              .union(likely_in(shared, others.select("g"), "c").withColumnRenamed("c", "g").join(others, "g")
                     .select("token", "c", "n", "pos"))
              .union(members.select(F.xxhash64("prefix_key"), "c", "n", F.lit(0))))
-    for choose in (pairs_with_leaders, all_pairs):
-        lists = stored(open_lists(lists, known))
+    for turn in range(1, LEADER_TURNS + 1):
+        choose = pairs_with_leaders if turn < LEADER_TURNS else all_pairs
+        lists = stored(open_lists(lists, known, turn))
         links = links.union(verified(choose(lists), documents, docs))
         known = stored(components(links))
     class_of = classes.select("set_key", "c").join(known.withColumnRenamed("node", "c"), "c", "left")
