@@ -21,7 +21,7 @@ CLASSES = 512
 #: Classes that hold a single token each; the other tokens share the rest by rank.
 SINGLES = 480
 #: Beginnings of words with an embedding of their own.
-EMBEDDED = 4096
+EMBEDDED = 1000
 #: Embedding rows: the start of a text, every class, and the frequent beginnings.
 ROWS = 1 + CLASSES + EMBEDDED + 1
 #: Weight of the overall class shares among the counts after one token.

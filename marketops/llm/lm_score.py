@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import base64
 import re
+import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -31,14 +32,13 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketops.llm import attention
 from marketops.llm.attention import BLOCK, Adam, Symbols
 from marketops.llm.bpe import SPLIT_PATTERN, read_text
+from marketops.llm.rows import rows_of
 from marketops.session import scratch_path
 
 #: Documents whose CRC-32 of ``doc_id`` leaves this rest are kept out of training.
@@ -50,7 +50,7 @@ FREQUENT = 1 << 17
 REMEMBERED_WORDS, PART = 400_000, 1 << 20
 #: Bytes of the longest word that is sent to every task.
 LONGEST = 64
-SCORED_BLOCKS, SLICE = 256, 256
+SCORED_BLOCKS, SLICE = 64, 1 << 13
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -68,6 +68,7 @@ class Vocabulary(dict):
         self.clear()
         self.times_forgotten += 1
         self.ids, self.beginnings, self.ends = array("i"), array("q"), array("q", [0])
+        self.rows, self.rows_of = np.empty(0, np.int16), None
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self.ends) - 1
@@ -92,7 +93,17 @@ class Vocabulary(dict):
         """Where the subwords of the words are in ``ids`` and ``beginnings``, and how many each word has."""
         ends = np.frombuffer(self.ends, np.int64)
         starts, lengths = ends[numbers], ends[numbers + 1] - ends[numbers]
-        return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
+        return np.repeat((starts - np.cumsum(lengths) + lengths).astype(np.int32), lengths) + np.arange(lengths.sum(), dtype=np.int32), lengths
+
+    def rows_after(self, symbols: Symbols) -> np.ndarray:
+        """The embedding row after every place of ``ids``, found once for each word."""
+        if self.rows_of is not symbols:
+            self.rows, self.rows_of = np.empty(0, np.int16), symbols
+        new = slice(len(self.rows), len(self.ids))
+        if new.start < new.stop:
+            found = symbols.rows_after(np.frombuffer(self.ids, np.int32)[new], np.frombuffer(self.beginnings, np.int64)[new])
+            self.rows = np.concatenate([self.rows, found])
+        return self.rows
 
 
 def beginning_hashes(ids: list[int]) -> Iterator[int]:
@@ -132,7 +143,7 @@ def token_stream(words: Vocabulary, symbols: Symbols, texts: list[np.ndarray]) -
     ends = np.concatenate([[0], np.cumsum(per_word)])[np.cumsum([len(t) for t in texts])]
     lengths = np.diff(ends, prepend=0) + 1
     ids = np.frombuffer(words.ids, np.int32)[places] if len(places) else np.empty(0, np.int32)
-    after = symbols.rows_after(ids, np.frombuffer(words.beginnings, np.int64)[places]) if len(places) else np.empty(0, np.int16)
+    after = words.rows_after(symbols)[places]
     return np.insert(ids, ends, words.end), np.insert(after, np.concatenate([[0], ends[:-1]]), 0), lengths
 
 
@@ -173,24 +184,46 @@ def corpus_counts(docs: DataFrame, ranks) -> DataFrame:
             .groupBy("word", "id").agg(F.sum("n").alias("n")))
 
 
+def sliced(numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """An array in compressed slices, without those that are 0 throughout."""
+    for at in range(0, len(numbers), SLICE):
+        part = numbers[at:at + SLICE].astype(np.float64)
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([zlib.compress(part.tobytes(), 1)], pa.binary())], ["at", "numbers"])
+
+
+def added_up(docs: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``of_task`` makes of the texts of each task.
+
+    Slices are added up side by side, so that only the sum reaches the driver.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for at, numbers in rows_of(batches):
+            found[at] = found.get(at, 0) + np.frombuffer(zlib.decompress(numbers))
+        for at, numbers in found.items():
+            yield from (pa.RecordBatch.from_arrays([pa.array([at]), b.column(1)], ["at", "numbers"]) for b in sliced(numbers))
+
+    total, kind = np.zeros(size), "at long, numbers binary"
+    parts = docs.select(F.lit(0), "text").mapInArrow(lambda batches: sliced(of_task(batches)), kind).repartition("at").mapInArrow(add, kind)
+    for part in parts.collect():
+        total[part.at:part.at + SLICE] = np.frombuffer(zlib.decompress(part.numbers))
+    return total
+
+
 def class_transitions(docs: DataFrame, ranks, symbols) -> np.ndarray:
     """How often each class of tokens follows each embedding row in the documents."""
     shape = (attention.ROWS, attention.CLASSES)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         words, known, seen = vocabulary(ranks.value), symbols.value, np.zeros(shape[0] * shape[1], np.int64)
         for _, texts in documents_of(batches, words):
             tokens, before, _ = token_stream(words, known, texts)
-            cells = before.astype(np.int64) * shape[1] + known.class_of[tokens]
-            seen += np.bincount(cells, minlength=len(seen))
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["cell", "n"])
+            seen += np.bincount(before.astype(np.int64) * shape[1] + known.class_of[tokens], minlength=len(seen))
+        return seen
 
-    cells = (docs.select(F.lit(0), "text").mapInArrow(count, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())  # a table of fixed size
-    found = np.zeros(shape[0] * shape[1])
-    found[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.int64)
-    return found.reshape(shape)
+    return added_up(docs, count, shape[0] * shape[1]).reshape(shape)
 
 
 def frequent_words(words: DataFrame) -> dict[bytes, int]:
@@ -223,7 +256,7 @@ def train(docs: DataFrame, ranks, symbols, prior) -> dict[str, np.ndarray]:
     for turn in range(ROUNDS):
         start = parameters
 
-        def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def steps(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             words, known = vocabulary(ranks.value), symbols.value
             own, rule, taken, waiting = dict(start), Adam(RATE), 0, []
 
@@ -248,18 +281,12 @@ def train(docs: DataFrame, ranks, symbols, prior) -> dict[str, np.ndarray]:
                     waiting.clear()
             if waiting:
                 step()
-            if taken:
-                flat = np.concatenate([own[name].ravel() for name in own]).astype(np.float64)
-                flat = np.pad(flat, (0, -len(flat) % SLICE)).reshape(-1, SLICE)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(flat))), pa.array([float(taken)] * len(flat)), pa.array(list(flat))], ["part", "weight", "numbers"])
-
-        mean = Summarizer.mean(array_to_vector("numbers"), F.col("weight"))
-        parts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select(F.lit(0), "text")
-                 .mapInArrow(steps, "part long, weight double, numbers array<double>")
-                 .groupBy("part").agg(vector_to_array(mean).alias("numbers")).orderBy("part").collect())  # the parameters once
-        if parts:
-            flat, at, parameters = np.concatenate([r.numbers for r in parts]).astype(np.float32), 0, {}
+            return taken * np.concatenate([[1.0], *(own[name].ravel() for name in own)])
+
+        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn)
+        total = added_up(part, steps, 1 + sum(values.size for values in start.values()))
+        if total[0]:
+            flat, at, parameters = (total[1:] / total[0]).astype(np.float32), 0, {}
             for name, old in start.items():
                 parameters[name] = flat[at:at + old.size].reshape(old.shape)
                 at += old.size
