@@ -37,6 +37,8 @@ DICTIONARY_BYTES, SAMPLE_BYTES, SAMPLE_PAGES = 16_384, 1 << 20, 400
 DICTIONARY_FRAME = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)
 ZSTD_MAGIC = struct.pack("<I", 0xFD2FB528)
+#: Compressed bytes that the reader hands on at a time.
+SLICE_BYTES = 1 << 13
 PAGE_TYPES = ("response", "revisit")
 REQUIRED_HEADERS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 
@@ -167,10 +169,14 @@ def records(archive: bytes) -> Iterator[dict]:
                 decompressor = zstandard.ZstdDecompressor(dict_data=shared)
             at += 8 + size
             continue
-        frame = decompressor.decompressobj()
-        made = frame.decompress(data[at:])
-        at = len(data) - len(frame.unused_data)
-        yield parse_record(made)
+        frame, made = decompressor.decompressobj(), []
+        while not frame.eof:  # in slices, since what follows the frame is copied each time
+            if at >= len(data):
+                raise ValueError("the archive ends within a record")
+            part = data[at:at + SLICE_BYTES]
+            made.append(frame.decompress(part))
+            at += len(part) - len(frame.unused_data)
+        yield parse_record(b"".join(made))
 
 
 RECORD_FIELDS = [("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
