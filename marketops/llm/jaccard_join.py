@@ -217,24 +217,32 @@ def _may_link(n_a, n_b, pos_a, pos_b):
             & ((100 + SIMILARITY) * shared >= SIMILARITY * (n_a + n_b)))
 
 
-def _with_leader(lists: DataFrame, turn: int) -> DataFrame:
-    """``lists`` with each list's leader: its first member by a hash, another one each turn.
+def _member(turn: int, key: str):
+    """A list's member as a struct whose smallest value is the list's leader, another one each turn.
 
-    The leader's columns are added after the shuffle, not sent through it.
+    A text near the centre of a family of near copies has few shingles of its own
+    before the shared ones, so leaders come from the members with early positions.
     """
-    member = F.struct(F.xxhash64("c", F.lit(turn)).alias("order"), "c", "n", "pos")
-    return lists.repartition("token").withColumn("leader", F.min(member).over(Window.partitionBy("token")))
+    return F.struct(F.shiftright("pos", 2 * turn).alias("distance"), F.xxhash64(key, F.lit(turn)).alias("order"), "c", "n", "pos")
 
 
-def shared_postings(groups: DataFrame) -> DataFrame:
-    """(token, c, n, pos, leader) of the prefix shingles that two or more groups have."""
+def shared_postings(filled: DataFrame) -> DataFrame:
+    """(token, c, n, pos, leader) of the prefix shingles that two or more groups have.
+
+    What is known of a whole list is aggregated and joined back, so a very common shingle can be spread over tasks.
+    """
+    each = filled.select("prefix_key", F.col("doc_id").alias("c"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
+    group = F.xxhash64("prefix_key")
+    leaders = stored(each.groupBy("token").agg(F.min(_member(0, "prefix_key")).alias("leader"), F.min(group).alias("low"), F.max(group).alias("high"))
+                     .where("low < high").select("token", "leader"))
+    # A group is named by its smallest document.
+    groups = filled.groupBy("prefix_key").agg(F.min("doc_id").alias("c"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
     postings = groups.select("c", "n", F.posexplode("prefix").alias("pos", "token"))
-    return (_with_leader(postings, 0).withColumn("members", F.count("*").over(Window.partitionBy("token")))
-            .where("members > 1").drop("members"))
+    return likely_in(postings, leaders.select("token"), "token").join(leaders, "token")
 
 
 def pairs_with_leaders(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each class and the first leader, by hash, that it may link with in any of its lists.
+    """Pairs (a, b) of each class and the most central leader that it may link with in any of its lists.
 
     Copies of one text share most of their lists, so they tend to choose the
     same leader, and there is one pair at most for each class.
@@ -295,12 +303,11 @@ def verified(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFra
 
 def open_lists(lists: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     """The rows of ``lists`` with their component so far and a new leader, without the lists that one component covers."""
-    whole_list = Window.partitionBy("token")
     placed = (lists.select("token", "c", "n", "pos").join(known.withColumnRenamed("node", "c"), "c", "left")
               .withColumn("component", F.coalesce("component", "c")))
-    return (_with_leader(placed, turn)
-            .withColumn("low", F.min("component").over(whole_list)).withColumn("high", F.max("component").over(whole_list))
-            .where("low < high").drop("low", "high"))
+    still_open = (placed.groupBy("token").agg(F.min(_member(turn, "c")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low < high").select("token", "leader"))
+    return placed.join(still_open, "token")
 
 
 def merged(lists: DataFrame) -> DataFrame:
@@ -335,10 +342,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row of ``docs``."""
     documents = stored(document_prefixes(docs, shingle_ranks(docs)))
     filled = documents.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    # Equal sets are one class, named by its smallest document, and a group is named by its smallest class.
-    groups = filled.groupBy("prefix_key").agg(F.min("doc_id").alias("c"), F.first("n_shingles").alias("n"),
-                                              F.first("prefix").alias("prefix"))
-    shared = stored(shared_postings(groups))
+    shared = stored(shared_postings(filled))
+    # Equal sets are one class, named by its smallest document.
     of_group = Window.partitionBy("prefix_key")
     classes = stored(filled.groupBy("set_key", "prefix_key").agg(F.min("doc_id").alias("c"), F.first("n_shingles").alias("n"))
                      .withColumn("g", F.min("c").over(of_group)).withColumn("in_group", F.count("*").over(of_group)))
