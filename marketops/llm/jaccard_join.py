@@ -57,7 +57,7 @@ BYTE_VALUES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) for b in ra
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
-@lru_cache(maxsize=None)  # the lengths are powers of two
+@lru_cache(maxsize=2)  # the lengths are powers of two; few texts need more than the shortest
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``length`` powers of ``BASE`` and of its inverse modulo 2 ** 64."""
     found = []
@@ -217,13 +217,13 @@ def _may_link(n_a, n_b, pos_a, pos_b):
             & ((100 + SIMILARITY) * shared >= SIMILARITY * (n_a + n_b)))
 
 
-def _member(turn: int, key: str):
+def _member(turn: int):
     """A list's member as a struct whose smallest value is the list's leader, another one each turn.
 
     A text near the centre of a family of near copies has few shingles of its own
     before the shared ones, so leaders come from the members with early positions.
     """
-    return F.struct(F.shiftright("pos", 2 * turn).alias("distance"), F.xxhash64(key, F.lit(turn)).alias("order"), "c", "n", "pos")
+    return F.struct(F.shiftright("pos", 2 * turn).alias("distance"), F.xxhash64("c", F.lit(turn)).alias("order"), "c", "n", "pos")
 
 
 def shared_postings(filled: DataFrame) -> DataFrame:
@@ -231,14 +231,13 @@ def shared_postings(filled: DataFrame) -> DataFrame:
 
     What is known of a whole list is aggregated and joined back, so a very common shingle can be spread over tasks.
     """
-    each = filled.select("prefix_key", F.col("doc_id").alias("c"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
-    group = F.xxhash64("prefix_key")
-    leaders = stored(each.groupBy("token").agg(F.min(_member(0, "prefix_key")).alias("leader"), F.min(group).alias("low"), F.max(group).alias("high"))
-                     .where("low < high").select("token", "leader"))
+    group = F.xxhash64("prefix_key").alias("group")
+    tokens = stored(filled.select(group, F.explode("prefix").alias("token")).groupBy("token")
+                    .agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token"))
     # A group is named by its smallest document.
     groups = filled.groupBy("prefix_key").agg(F.min("doc_id").alias("c"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
-    postings = groups.select("c", "n", F.posexplode("prefix").alias("pos", "token"))
-    return likely_in(postings, leaders.select("token"), "token").join(leaders, "token")
+    postings = stored(likely_in(groups.select("c", "n", F.posexplode("prefix").alias("pos", "token")), tokens, "token").join(tokens, "token"))
+    return postings.join(postings.groupBy("token").agg(F.min(_member(0)).alias("leader")), "token")
 
 
 def pairs_with_leaders(lists: DataFrame) -> DataFrame:
@@ -305,7 +304,7 @@ def open_lists(lists: DataFrame, known: DataFrame, turn: int) -> DataFrame:
     """The rows of ``lists`` with their component so far and a new leader, without the lists that one component covers."""
     placed = (lists.select("token", "c", "n", "pos").join(known.withColumnRenamed("node", "c"), "c", "left")
               .withColumn("component", F.coalesce("component", "c")))
-    still_open = (placed.groupBy("token").agg(F.min(_member(turn, "c")).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+    still_open = (placed.groupBy("token").agg(F.min(_member(turn)).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low < high").select("token", "leader"))
     return placed.join(still_open, "token")
 
