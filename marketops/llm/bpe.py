@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketops.llm.lexicon import Lexicon, compile_lexicon
+from marketops.session import scratch_path
 
 #: The characters that the tokenizer's split pattern counts as white space.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -36,7 +37,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Most words that the lexicon takes, and the characters of text after which a worker hands on its counts, to bound its memory.
 LEXICON_WORDS, COUNTED_CHARACTERS = 50_000, 1 << 24
 #: Pieces that a worker remembers before it starts over.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 100_000
+#: Documents that a worker encodes before it hands them on.
+ENCODED_AT_ONCE = 100
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -75,7 +78,11 @@ class Merger:
 
 
 def frequent_pieces(docs: DataFrame, cut: Callable[[str], list] = PIECES.findall) -> list[bytes]:
-    """The most frequent pieces, as ``cut`` makes them, by exact counts over all documents: at most ``LEXICON_WORDS``, none seen only once."""
+    """The most frequent pieces, as ``cut`` makes them, by exact counts over all documents: at most ``LEXICON_WORDS``, none seen only once.
+
+    Pieces of nearly the same count are taken together or not at all, so that a
+    short table of levels tells where to cut and only the chosen pieces reach the driver.
+    """
 
     def packed(seen: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
@@ -92,8 +99,19 @@ def frequent_pieces(docs: DataFrame, cut: Callable[[str], list] = PIECES.findall
                     seen, held = Counter(), 0
         yield packed(seen)
 
-    counted = docs.select("text").mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1")
-    return [bytes(r.piece) for r in counted.orderBy(F.desc("n"), "piece").limit(LEXICON_WORDS).collect()]
+    path = scratch_path(docs.sparkSession, "pieces")
+    (docs.select("text").mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n")).where("n > 1")
+     .withColumn("level", F.floor(16 * F.log2("n"))).write.parquet(path))
+    counted = docs.sparkSession.read.parquet(path)
+    chosen, least = 0, None
+    for level, n in sorted(counted.groupBy("level").count().collect(), reverse=True):  # at most 16 levels for each doubling
+        chosen += n
+        if chosen > LEXICON_WORDS:
+            break
+        least = level
+    if least is None:
+        return []
+    return [bytes(r.piece) for r in counted.where(F.col("level") >= least).orderBy(F.desc("n"), "piece").select("piece").collect()]
 
 
 def share_lexicon(spark: SparkSession, pieces: list[bytes], merger: Merger) -> str:
@@ -140,8 +158,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Merger(shared.value), Lexicon(SparkFiles.get(lexicon)))
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), ENCODED_AT_ONCE):
+                part = batch.slice(at, ENCODED_AT_ONCE)
                 ids = [encoder.encode(text.as_py() or "") for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],

@@ -107,13 +107,14 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         description, frequent = shared.value
         transducer, fields = CountTransducer(frequent), FieldIds(description)
         for batch in batches:
-            ids, sizes, counts, block = batch.column(0), [], [], []
+            ids, sizes, counts, block, held = batch.column(0), [], [], [], 0
             for text in batch.column(1):
                 block.append((text.as_py() or "").encode("utf-8"))
                 sizes.append(len(block[-1]))
-                if sum(map(len, block)) > BLOCK_BYTES:
+                held += len(block[-1])
+                if held > BLOCK_BYTES:
                     counts.append(count_tokens(block, transducer, fields))
-                    block = []
+                    block, held = [], 0
             if block:
                 counts.append(count_tokens(block, transducer, fields))
             yield pa.RecordBatch.from_arrays(

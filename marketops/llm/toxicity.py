@@ -1,11 +1,13 @@
 """Toxicity of whole texts by a weighted finite-state grammar over clauses.
 
-Two transducers are composed.  The first maps each word to a symbol: insult,
-threat verb, announcement, target, negation, reported speech, or any other
-word.  The second reads the symbols of one clause and accepts it as one of the
-patterns in ``CLAUSE_PATTERNS``, so that a denied or a quoted insult is not the
-same as an insult thrown at someone.  Insult stems and pattern weights are
-learned from labelled documents; the closed word classes are listed here.
+A first transducer maps each word to a symbol: insult, threat verb,
+announcement, target, negation, reported speech, or any other word.  Small
+automata over these symbols find threats, insults, targets, negations and
+reported speech.  They are composed once into a single deterministic automaton
+whose final states carry the weight of the clause that was read, so that a
+denied or a quoted insult is not the same as an insult thrown at someone.  A text
+is read once, word by word.  Insult stems and clause weights are learned from
+labelled documents; the closed word classes are listed here.
 
 Defined results for odd rows: a null or empty text matches no clause and gets
 the score of a text without matches; unlabelled or null-labelled rows are
@@ -30,6 +32,8 @@ TRAINING_ROWS = 8000
 #: word before), and be so much likelier in toxic documents (natural logarithm).
 LEAST_DOCUMENTS, LEAST_CONTEXTS, LEAST_LOG_RATIO = 6, 5, 4.0
 STEM_LENGTHS = (4, 5, 6)
+#: Words whose symbol a worker remembers before it starts over.
+REMEMBERED_WORDS = 100_000
 TOKENS = re.compile(r"\w+|[.!?;:\n]")
 
 # Closed word classes in English, French, German and Spanish, by the symbol that they are read as.
@@ -43,23 +47,74 @@ WORD_CLASSES = {
     "k": "kill hurt destroy beat burn shoot stab murder tuer frapper détruire töten schlagen vernichten matar golpear "
          "destruir",
 }
-# Patterns over the symbols of one clause, tried in this order; i is an insult, w any other word.
-CLAUSE_PATTERNS = {
-    "threat": re.compile("a[wt]{0,3}k[wi]{0,3}t"),
-    "reported": re.compile("r.*i|i.*r"),
-    "negated": re.compile("n[wt]{0,3}i"),
-    "targeted": re.compile("t.*i|i.*t"),
-    "insult": re.compile("i"),
+#: The symbols: those of the word classes, an insult, and any other word.
+SYMBOLS = "tnrakiw"
+#: Component automata, each given by the symbols that it waits for in turn and those that may stand between two of them.
+COMPONENTS = {
+    "threat": ("akt", ("wt", "wi")),
+    "reported": ("r", ()),
+    "negated": ("ni", ("wt",)),
+    "targeted": ("t", ()),
+    "insult": ("i", ()),
+}
+#: Most symbols between two that a component waits for.
+LONGEST_GAP = 3
+#: Kinds of clauses and the components that must have accepted; the first that fits is the clause's kind.
+CLAUSE_KINDS = {
+    "threat": {"threat"},
+    "reported": {"reported", "insult"},
+    "negated": {"negated"},
+    "targeted": {"targeted", "insult"},
+    "insult": {"insult"},
 }
 
-#: Weights of the patterns, in their order, and of no match, before anything is learned; patterns that the
-#: labelled texts lack keep them.
+#: Weights of the clause kinds, in their order, and of a text without any, before anything is learned; kinds that
+#: the labelled texts lack keep them.
 PRIOR_WEIGHTS = [4.0, 1.0, 1.0, 5.0, 4.0, -3.0]
 
 
+class State(dict):
+    """A state of the composed automaton: the next state by symbol, and the kind of a clause that ends here, if any."""
+
+    kind: int | None = None
+
+
+def _step(component: str, at: tuple[int, int], symbol: str) -> tuple[int, int]:
+    """The next state of one component; a state is how many awaited symbols were read, and how many others since."""
+    awaited, between = COMPONENTS[component]
+    read, gap = at
+    if read == len(awaited):  # accepted, whatever follows
+        return at
+    if symbol == awaited[read]:
+        return read + 1, 0
+    if read and symbol in between[read - 1] and gap < LONGEST_GAP:
+        return read, gap + 1
+    return int(symbol == awaited[0]), 0
+
+
+def compose() -> State:
+    """The start state of the product of all components, with the states that can be reached from it."""
+    start = ((0, 0),) * len(COMPONENTS)
+    states, waiting = {start: State()}, [start]
+    while waiting:
+        at = waiting.pop()
+        accepted = {name for name, (read, _) in zip(COMPONENTS, at) if read == len(COMPONENTS[name][0])}
+        states[at].kind = next((i for i, needed in enumerate(CLAUSE_KINDS.values()) if needed <= accepted), None)
+        for symbol in SYMBOLS:
+            target = tuple(_step(name, part, symbol) for name, part in zip(COMPONENTS, at))
+            if target not in states:
+                states[target] = State()
+                waiting.append(target)
+            states[at][symbol] = states[target]
+    return states[start]
+
+
+START = compose()
+
+
 @dataclass
 class Grammar:
-    """Insult stems (a word's start, or a whole word ending in ``$``) and the weight of each clause pattern."""
+    """Insult stems (a word's start, or a whole word ending in ``$``) and the weight of each kind of clause."""
 
     stems: frozenset[str] = frozenset()
     weights: np.ndarray = field(default_factory=lambda: np.array(PRIOR_WEIGHTS))
@@ -80,7 +135,7 @@ class _Symbols(dict):
         self.classes = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
 
     def __missing__(self, word: str) -> str:
-        if len(self) > 300_000:
+        if len(self) > REMEMBERED_WORDS:
             self.__init__(self.stems)
         insult = f"{word}$" in self.stems or any(word[:k] in self.stems for k in STEM_LENGTHS)
         symbol = self[word] = "i" if insult else self.classes.get(word, "w")
@@ -88,15 +143,17 @@ class _Symbols(dict):
 
 
 def clause_counts(text: str | None, symbols: _Symbols) -> list[float]:
-    """How many clauses of a text match each pattern, as log(1 + n)."""
-    counts = dict.fromkeys(CLAUSE_PATTERNS, 0)
+    """How many clauses of a text are of each kind, as log(1 + n)."""
+    counts = [0] * len(CLAUSE_KINDS)
     read = "".join(map(symbols.__getitem__, TOKENS.findall((text or "").lower())))
-    if "i" in read or "k" in read:
+    if "i" in read or "k" in read:  # no other clause has a kind
         for clause in read.split("."):
-            kind = next((k for k, pattern in CLAUSE_PATTERNS.items() if pattern.search(clause)), None)
-            if kind:
-                counts[kind] += 1
-    return [float(np.log1p(n)) for n in counts.values()]
+            state = START
+            for symbol in clause:
+                state = state[symbol]
+            if state.kind is not None:
+                counts[state.kind] += 1
+    return np.log1p(counts).tolist()
 
 
 def _forms(word: str) -> list[str]:
@@ -127,7 +184,7 @@ def insult_stems(texts: list[str | None], toxic: np.ndarray) -> frozenset[str]:
 
 
 def fit_grammar(texts: list[str | None], toxic: np.ndarray) -> Grammar:
-    """Learn the insult stems, then the pattern weights by penalised logistic regression."""
+    """Learn the insult stems, then the weights of the clause kinds by penalised logistic regression."""
     if not (toxic.any() and (~toxic).any()):
         return Grammar()
     stems = insult_stems(texts, toxic)
