@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -37,7 +38,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Most words that the lexicon takes, and the characters of text after which a worker hands on its counts, to bound its memory.
 LEXICON_WORDS, COUNTED_CHARACTERS = 50_000, 1 << 24
 #: Pieces that a worker remembers before it starts over.
-REMEMBERED_PIECES = 100_000
+REMEMBERED_PIECES = 200_000
 #: Documents that a worker encodes before it hands them on.
 ENCODED_AT_ONCE = 100
 
@@ -135,7 +136,8 @@ class Encoder(dict):
             self.clear()
         ids = self.lexicon.ids(piece.encode("utf-8")) if self.lexicon else None
         if ids is None:
-            ids = b"".join(i.to_bytes(4, "little") for i in self.merger.ids(piece))
+            merged = self.merger.ids(piece)
+            ids = struct.pack(f"<{len(merged)}I", *merged)
         self[piece] = ids
         return ids
 
