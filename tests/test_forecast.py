@@ -51,6 +51,15 @@ def test_forest_beats_the_mean_and_forecast_is_well_formed(spark):
         assert r["decision"] == ("buy" if r["forecast_close"] > r["last_close"] else "sell")
 
 
+def test_forest_does_not_depend_on_the_partitions_of_its_rows(spark):
+    rows = models.training_set(spark, data_dir("sf0.001"))
+    train = fc.standardize(rows, fc.scale_stats(rows)).persist()
+    few, many = (fc.fit_forest(train.repartition(n), trees=3, max_depth=4) for n in (2, 50))
+    assert few.toDebugString.splitlines()[1:] == many.toDebugString.splitlines()[1:]
+    assert fc.training_order(train.repartition(50)).rdd.getNumPartitions() == 1
+    train.unpersist()
+
+
 def test_next_features_append_or_rotate():
     current, closes = np.arange(7.0)[None, :], np.arange(1.0, 201.0)[None, :]
     rebuilt = fc.next_features(current, closes, np.array([999.0]))[0]
