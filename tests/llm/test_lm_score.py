@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 
 from marketops.llm import attention, lm_score
+from marketops.llm.bpe import read_text
 
 TEXTS = [None, "", "  ", "Ä ä A a\x1cb", "one two three\n ONE", "<|endoftext|> x", "w" * 3_000, "many words " * 20_000]
 
@@ -74,3 +75,23 @@ def test_rare_words_are_joined_and_frequent_ones_bounded(spark):
     words = spark.createDataFrame([(f"w{i}".encode(), 1 + 1000 // (i + 1)) for i in range(50)], "word binary, n long")
     assert lm_score.frequent_words(words)[b"w0"] == 1001
     assert lm_score.frequent_words(words.limit(0)) == {}
+
+
+def test_all_words_and_blocks_take_part_in_training(spark, tokenizer_dir):
+    ranks = spark.sparkContext.broadcast(read_text(spark, os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")))
+    known = lm_score.vocabulary(ranks.value)
+    # Made-up words: a long one, too, counts towards the beginnings.
+    counts = {b"cat": 5, b"cats": 2, b"x" * 100: 9}
+    want = Counter()
+    for word, n in counts.items():
+        for beginning in lm_score.beginning_hashes(known.plain.encode_ordinary(" " + word.decode())):
+            want[beginning] += n
+    words = spark.createDataFrame(list(counts.items()), "word binary, n long")
+    found = lm_score.frequent_beginnings(words, ranks)
+    assert found == want
+    symbols = attention.Symbols(np.ones(known.end + 1), found)
+    texts = [known.numbers(t) for t in ["cat " * 500, "", "cats and a cat " * 40]]
+    tokens, _, _ = lm_score.token_stream(known, symbols, texts)
+    now, before, target = lm_score.training_blocks(known, symbols, texts, seed=1)
+    assert now.shape == before.shape == target.shape
+    assert sorted(target[target >= 0]) == sorted(symbols.class_of[tokens])
