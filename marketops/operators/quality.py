@@ -3,9 +3,11 @@
 Each report is one aggregate per table: row count, NULL (and NaN) counts per
 column and the number of distinct whole rows are computed together in a
 single scan.  The distinct count is a one-distinct-group aggregate, which
-Spark plans as a partial dedupe on the map side, so a row repeated a million
-times is collapsed before it is shuffled.  The per-column rows are then
-produced by exploding an array of structs, with no shuffle.
+Spark plans as a partial dedupe before the exchange by row.  That dedupe
+keeps the distinct rows of its partition in memory, so the rows are first
+dealt into even partitions of bounded size (:func:`dealt`); a row repeated a
+million times is spread over them and collapsed in each.  The per-column rows
+are then produced by exploding an array of structs, with no shuffle.
 """
 
 from __future__ import annotations
@@ -28,6 +30,15 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """The same rows in even partitions, whose size does not follow that of the files.
+
+    A well compressed file part can hold many millions of rows, too many for one task to tell apart in memory.
+    """
+    place = "_place"
+    return df.withColumn(place, F.monotonically_increasing_id()).repartition(place).drop(place)
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: position, SQL type, table shape, NULL count and repeated whole rows."""
     cols = df.columns
@@ -47,11 +58,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`profile_table` for several tables, stacked."""
-    frames = [profile_table(name, df) for name, df in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, [profile_table(name, dealt(df)) for name, df in tables.items()])
 
 
 def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,7 +79,8 @@ def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing values per column of each table, zeros included."""
-    return profile_tables(tables).select("table", "column", "nulls")
+    # Nothing is compared here, so the rows stay where they are read.
+    return reduce(DataFrame.unionByName, [profile_table(name, df).select("table", "column", "nulls") for name, df in tables.items()])
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketops.operators import series as ser
-from marketops.operators import traffic
+from marketops.operators import quality, traffic
 from marketops.plans import market, models, operations
 from marketops.sources.bar_store import BarStore
 from marketops.sources.schemas import BARS, TRANSACTIONS
@@ -86,3 +86,16 @@ def test_scorecard_text(spark):
     for r in market.kpi_scorecard(spark, small).where("position in (4, 10)").collect():
         expected = None if r.value is None else f"{r.value:.2f}% ({r.year})" if r.position == 4 else f"{r.value:+.2f}%"
         assert shown[r.symbol, r.position] == expected
+
+
+def test_rows_are_dealt_evenly_before_they_are_compared(spark):
+    copies = spark.range(8_000, numPartitions=1).select(F.lit("same").alias("text"), (F.col("id") % 2).alias("n"))
+    counted = quality.duplicate_rows({"t": copies})
+    assert [tuple(r) for r in counted.collect()] == [("t", 8_000, 2, 7_998)]
+    assert quality.profile_tables({"t": copies}).first().duplicate_rows == 7_998
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [len(part) for part in quality.dealt(copies).rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 8_000 and max(sizes) < 2 * 8_000 / len(sizes) and len(sizes) > 1
