@@ -87,9 +87,9 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct whole rows and repeats per table (NULL equals NULL); removes nothing."""
     frames = []
     for name, df in tables.items():
-        frames.append(df.agg(F.count("*").alias("rows"),
-                             F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-                             .alias("distinct_rows"))
+        frames.append(dealt(df).agg(F.count("*").alias("rows"),
+                                    F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+                                    .alias("distinct_rows"))
                       .select(F.lit(name).alias("table"), "rows", "distinct_rows",
                               (F.col("rows") - F.col("distinct_rows")).alias("duplicates")))
     out = frames[0]
