@@ -1,13 +1,11 @@
 """Profiling and data-quality reports over any DataFrame.
 
-Each report is one aggregate per table: row count, NULL (and NaN) counts per
-column and the number of distinct whole rows are computed together in a
-single scan.  The distinct count is a one-distinct-group aggregate, which
-Spark plans as a partial dedupe before the exchange by row.  That dedupe
-keeps the distinct rows of its partition in memory, so the rows are first
-dealt into even partitions of bounded size (:func:`dealt`); a row repeated a
-million times is spread over them and collapsed in each.  The per-column rows
-are then produced by exploding an array of structs, with no shuffle.
+The profile of a table, its row count, NULL (and NaN) counts per column and
+number of distinct whole rows, comes from its distinct rows and how often each
+occurs (:func:`counted_rows`).  A task keeps the rows that it tells apart in
+memory, so they are compared in parts whose number follows the row count.
+The per-column rows are then produced by exploding an array of structs, with
+no shuffle.
 """
 
 from __future__ import annotations
@@ -21,6 +19,11 @@ from pyspark.sql.types import DoubleType, FloatType
 
 PROFILE_SCHEMA = ("table string, column string, position int, type string, rows bigint, columns int, "
                   "nulls bigint, duplicate_rows bigint")
+#: Most rows, on average, that one task tells apart.
+PART_ROWS = 250_000
+#: Most parts; up to this number Spark writes the rows of an exchange out at once instead of keeping them for a sort.
+MOST_PARTS = 200
+PLACE, COPIES = "_place", "_copies"
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -30,22 +33,30 @@ def _missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def dealt(df: DataFrame) -> DataFrame:
-    """The same rows in even partitions, whose size does not follow that of the files.
+def dealt(df: DataFrame, by: Column | None = None) -> DataFrame:
+    """The same rows with their ``_place``, in partitions whose number follows the row count, not the files.
 
-    A well compressed file part can hold many millions of rows, too many for one task to tell apart in memory.
+    The rows are spread evenly, or, with ``by``, so that rows with the same value of it meet.  The number of
+    partitions is given, since Spark would otherwise merge them by their compressed size, which says little about
+    how many rows a task has to tell apart in memory.
     """
-    place = "_place"
-    return df.withColumn(place, F.monotonically_increasing_id()).repartition(place).drop(place)
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, min(-(-df.count() // PART_ROWS), MOST_PARTS))
+    return df.withColumn(PLACE, F.monotonically_increasing_id() if by is None else by).repartition(parts, PLACE)
+
+
+def counted_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows of a table (NULL equals NULL), each with the number of its copies as ``_copies``."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return dealt(df, F.xxhash64(*cols)).groupBy(PLACE, *cols).agg(F.count("*").alias(COPIES)).drop(PLACE)
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: position, SQL type, table shape, NULL count and repeated whole rows."""
     cols = df.columns
-    aggs = [F.count("*").alias("_rows"),
-            F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_distinct")]
-    aggs += [F.count_if(_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(cols)]
-    stats = df.agg(*aggs)
+    copies = F.col(COPIES)
+    aggs = [F.coalesce(F.sum(copies), F.lit(0)).alias("_rows"), F.count("*").alias("_distinct")]
+    aggs += [F.coalesce(F.sum(F.when(_missing(df, c), copies)), F.lit(0)).alias(f"_n{i}") for i, c in enumerate(cols)]
+    stats = counted_rows(df).agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column"), F.lit(i + 1).alias("position"),
                      F.lit(df.schema[c].dataType.simpleString()).alias("type"),
                      F.col(f"_n{i}").alias("nulls"))
@@ -58,7 +69,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`profile_table` for several tables, stacked."""
-    return reduce(DataFrame.unionByName, [profile_table(name, dealt(df)) for name, df in tables.items()])
+    return reduce(DataFrame.unionByName, [profile_table(name, df) for name, df in tables.items()])
 
 
 def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,17 +90,20 @@ def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing values per column of each table, zeros included."""
-    # Nothing is compared here, so the rows stay where they are read.
-    return reduce(DataFrame.unionByName, [profile_table(name, df).select("table", "column", "nulls") for name, df in tables.items()])
+    frames = []
+    for name, df in tables.items():  # nothing is compared here, so the rows stay where they are read
+        stats = df.agg(*[F.count_if(_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(df.columns)])
+        rows = [F.struct(F.lit(c).alias("column"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(df.columns)]
+        frames.append(stats.select(F.lit(name).alias("table"), F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct whole rows and repeats per table (NULL equals NULL); removes nothing."""
     frames = []
     for name, df in tables.items():
-        frames.append(dealt(df).agg(F.count("*").alias("rows"),
-                                    F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-                                    .alias("distinct_rows"))
+        frames.append(counted_rows(df).agg(F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows"),
+                                           F.count("*").alias("distinct_rows"))
                       .select(F.lit(name).alias("table"), "rows", "distinct_rows",
                               (F.col("rows") - F.col("distinct_rows")).alias("duplicates")))
     out = frames[0]

@@ -99,3 +99,15 @@ def test_rows_are_dealt_evenly_before_they_are_compared(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(sizes) == 8_000 and max(sizes) < 2 * 8_000 / len(sizes) and len(sizes) > 1
+
+
+def test_rows_are_compared_in_parts_that_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_ROWS", 500)
+    rows = spark.range(20_000).select((F.col("id") % 16_000).alias("n"), F.when(F.col("id") % 2 == 0, 0.0).otherwise(-0.0).alias("zero"))
+    counted = quality.counted_rows(rows)  # 40 parts, not merged however small they are
+    sizes = [len(part) for part in counted.rdd.glom().collect()]
+    assert len(sizes) == 40 and sum(sizes) == 16_000 and max(sizes) < 800
+    both = rows.unionByName(rows.withColumn("zero", -F.col("zero")))
+    assert quality.duplicate_rows({"t": both}).first()[1:] == (40_000, 16_000, 24_000)
+    none = quality.profile_tables({"t": rows.where("n < 0")}).collect()
+    assert [(r.column, r.rows, r.nulls, r.duplicate_rows) for r in none] == [("n", 0, 0, 0), ("zero", 0, 0, 0)]
