@@ -138,10 +138,14 @@ def training_order(train: DataFrame) -> DataFrame:
 
 def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 8,
                max_bins: int = 128) -> RandomForestRegressionModel:
-    """Random-forest regression of ``label`` on the scaled features; bootstrap, all features per split."""
+    """Random-forest regression of ``label`` on the scaled features; bootstrap, all features per split.
+
+    Each row's place in every tree is kept between the passes, so a pass does
+    not walk all trees from their roots again.  The trees are the same.
+    """
     forest = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=trees, seed=seed,
                                    bootstrap=True, featureSubsetStrategy="all", maxDepth=max_depth,
-                                   maxBins=max_bins, subsamplingRate=1.0,
+                                   maxBins=max_bins, subsamplingRate=1.0, cacheNodeIds=True,
                                    maxMemoryInMB=histogram_budget_mb(train.sparkSession))
     return forest.fit(assemble(training_order(train)))
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from marketops.operators import forecast as fc
@@ -125,3 +126,15 @@ def test_time_split_holds_out_the_latest_rows(spark):
     for r in per:
         assert r["last_train"] < r["first_test"]
         assert r["t"] == math.ceil(0.2 * r["n"])
+
+
+def test_forest_keeps_the_places_of_rows_and_has_the_same_trees(spark):
+    rows = models.training_set(spark, data_dir(SCALE)).where(F.year("ts") < 2012)
+    train = fc.standardize(rows, fc.scale_stats(rows)).persist()
+    model = fc.fit_forest(train, trees=5, max_depth=4)
+    assert model.getCacheNodeIds()
+    plain = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=5, seed=42, maxDepth=4, maxBins=128,
+                                  featureSubsetStrategy="all", cacheNodeIds=False)
+    again = plain.fit(fc.assemble(fc.training_order(train)))
+    train.unpersist()
+    assert [t.toDebugString.split("\n")[1:] for t in model.trees] == [t.toDebugString.split("\n")[1:] for t in again.trees]
