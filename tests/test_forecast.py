@@ -138,3 +138,8 @@ def test_forest_keeps_the_places_of_rows_and_has_the_same_trees(spark):
     again = plain.fit(fc.assemble(fc.training_order(train)))
     train.unpersist()
     assert [t.toDebugString.split("\n")[1:] for t in model.trees] == [t.toDebugString.split("\n")[1:] for t in again.trees]
+
+
+def test_rows_for_the_model_do_not_add_up_every_bar_of_the_long_average(spark):
+    plan = models.split_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -9, " in plan and "RowFrame, -199, " not in plan

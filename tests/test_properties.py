@@ -62,3 +62,11 @@ def test_series_columns_follow_their_definitions(spark, values, repeats):
             sig = 1 if d > 0 and prev_d <= 0 else -1 if d < 0 and prev_d >= 0 else 0
         assert r["signal"] == sig
         prev_d = d
+
+
+def test_long_averages_hold_only_the_bars_of_their_window(spark):
+    values = [100 + 7 * math.sin(i) for i in range(260)]
+    values[3], values[25] = None, 1e12  # neither may show once it has left the window
+    rows = ser.with_averages_by_parts(ser.series_input(frame(spark, values, []))).orderBy("ts").collect()
+    for n in (20, 50, 200):
+        assert all(same(r[f"sma{n}"], x) for r, x in zip(rows, sma_def(values, n), strict=True))
