@@ -165,10 +165,10 @@ def regression_metrics(pred: DataFrame, label: str = "label", prediction: str =
 
 def forecast_state(series: DataFrame) -> DataFrame:
     """One row per symbol whose last bar has all features: its last 200 closes and features."""
-    df = with_moving_averages(series, (SHORT_WINDOW, LONG_WINDOW))
     last_first = Window.partitionBy(KEY).orderBy(F.col(TIME).desc())
-    recent = df.withColumn("_back", F.row_number().over(last_first)).where(F.col("_back") <= LONG_WINDOW)
-    state = recent.groupBy(KEY).agg(
+    recent = series.withColumn("_back", F.row_number().over(last_first)).where(F.col("_back") <= LONG_WINDOW)
+    # The averages of the last bar need no earlier bars than these.
+    state = with_moving_averages(recent, (SHORT_WINDOW, LONG_WINDOW)).groupBy(KEY).agg(
         F.transform(F.sort_array(F.collect_list(F.struct(TIME, "close"))), lambda s: s["close"]).alias("closes"),
         F.max_by(F.struct(TIME, *FEATURES), TIME).alias("_last"))
     complete = F.lit(True)

@@ -143,3 +143,10 @@ def test_forest_keeps_the_places_of_rows_and_has_the_same_trees(spark):
 def test_rows_for_the_model_do_not_add_up_every_bar_of_the_long_average(spark):
     plan = models.split_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "RowFrame, -9, " in plan and "RowFrame, -199, " not in plan
+
+
+def test_forecast_reads_only_the_bars_of_its_long_average(spark):
+    series = market.series_table(spark, data_dir("sf0.001"))
+    plan = fc.forecast_state(series)._jdf.queryExecution().optimizedPlan().toString()
+    # the cut to the last bars comes before (in the plan: below) the averages
+    assert plan.index("RowFrame, -199, ") < plan.index("<= 200)")
